@@ -9,7 +9,9 @@ lands in a single task. Here each middle rank is found by selection:
    distinct values, an equal-width histogram of ``buckets`` bins over the
    bracket is aggregated (partial aggregation, a few thousand rows reach
    the driver) and the bracket shrinks to the bin that holds the rank.
-3. The remaining bounded bracket is ranked with a window per key.
+3. The remaining bounded bracket is ranked with a window per key; when no
+   bracket needed narrowing, one bounded ``percentile`` buffer per key
+   gives the same middle values directly.
 
 Only bin counts and per-key totals ever reach the driver.
 """
@@ -103,19 +105,26 @@ def exact_median(values: DataFrame, key: str | None, value: str, weight: str | N
                 T.StructField("median", T.DoubleType()), T.StructField("n", T.LongType())])
             return spark.createDataFrame([], empty)
 
-        ranked = candidates(states).withColumn(
-            "cum", F.col("below") + F.sum("w").over(
-                Window.partitionBy(key_col, "which").orderBy("v")
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        picked = (ranked.where(F.col("cum") >= F.col("k"))
-                  .groupBy(key_col, "which").agg(F.min("v").alias("v")))
         sizes = spark.createDataFrame(
             sorted({(s["key"], s["n"]) for s in states}, key=lambda t: str(t[0])),
             T.StructType([T.StructField(key_col, key_type), T.StructField("n", T.LongType())]))
-        result = (picked.groupBy(key_col).agg(
-            ((F.max(F.when(F.col("which") == 0, F.col("v")))
-              + F.max(F.when(F.col("which") == 1, F.col("v")))) / 2).alias("median"))
-            .join(F.broadcast(sizes), key_col))
+        if all(s["below"] == 0 and s["d"] <= final_limit for s in states):
+            # no bracket was narrowed: every key holds at most final_limit
+            # distinct values, so one bounded percentile buffer per key suffices
+            result = (base.groupBy(key_col)
+                      .agg(F.percentile("v", 0.5, F.col("w")).alias("median"))
+                      .join(F.broadcast(sizes), key_col))
+        else:
+            ranked = candidates(states).withColumn(
+                "cum", F.col("below") + F.sum("w").over(
+                    Window.partitionBy(key_col, "which").orderBy("v")
+                    .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            picked = (ranked.where(F.col("cum") >= F.col("k"))
+                      .groupBy(key_col, "which").agg(F.min("v").alias("v")))
+            result = (picked.groupBy(key_col).agg(
+                ((F.max(F.when(F.col("which") == 0, F.col("v")))
+                  + F.max(F.when(F.col("which") == 1, F.col("v")))) / 2).alias("median"))
+                .join(F.broadcast(sizes), key_col))
         out = result.select(*( [F.col(key_col).alias(key)] if key else []), "median", "n")
         return _materialize(out)
     finally:

@@ -19,6 +19,7 @@ from intensiva.functions.timeparse import fractional_days
 from intensiva.operators.cohorts import (
     SID, hospital_los_per_admission, icu_los_per_stay, outcome_labels)
 from intensiva.operators.treatments import treatment_flags
+from intensiva.session import work_root
 
 # Bedside items read as first vitals: item id -> feature column.
 VITAL_ITEMS = {220045: "heart_rate", 220210: "respiratory_rate"}
@@ -232,9 +233,16 @@ def build_feature_table(patients: DataFrame, admissions: DataFrame, icustays: Da
                         diagnoses_icd: DataFrame, prescriptions: DataFrame,
                         procedureevents: DataFrame, labevents: DataFrame,
                         chartevents: DataFrame) -> DataFrame:
-    """The 25-column per-patient feature table, medians filled."""
+    """The 25-column per-patient feature table, medians filled.
+
+    The unfilled table is read three times (medians, counts, fill), so it is
+    checkpointed once to the session's checkpoint folder; that also cuts
+    the long lineage of joins behind it.
+    """
     unfilled = feature_table_unfilled(patients, admissions, icustays, diagnoses_icd,
                                       prescriptions, procedureevents, labevents, chartevents)
+    work_root(unfilled.sparkSession)
+    unfilled = unfilled.checkpoint(eager=True)
     return apply_fill(unfilled, fill_medians(unfilled))
 
 

@@ -70,3 +70,10 @@ def read_latest(spark: SparkSession, table_dir: str, fmt: str = "parquet", schem
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(latest_version(spark, table_dir))
+
+
+def mark_committed(spark: SparkSession, path: str) -> None:
+    """Mark a version folder written outside a DataFrame writer (a saved
+    model, for example) as committed, once everything in it is in place."""
+    fs, hpath, jvm = _fs(spark, path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS"), True).close()
