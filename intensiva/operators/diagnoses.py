@@ -39,16 +39,17 @@ def diagnosis_title_categories(d_icd_diagnoses: DataFrame) -> DataFrame:
 
 
 def patient_categories(diagnoses_icd: DataFrame, d_icd_diagnoses: DataFrame,
-                       population: DataFrame) -> DataFrame:
-    """Distinct (subject_id, category) pairs of the population's diagnoses."""
+                       population: DataFrame, distinct: bool = True) -> DataFrame:
+    """(subject_id, category) pairs of the population's diagnoses, distinct
+    unless ``distinct`` is False (for sketch counting, which ignores repeats)."""
     code_categories = (diagnosis_title_categories(d_icd_diagnoses)
                        .select("icd_code", "category").distinct())
-    diags = (diagnoses_icd.select(SID, "icd_code").distinct()
-             .join(population, SID, "left_semi"))
+    diags = diagnoses_icd.select(SID, "icd_code")
+    diags = (diags.distinct() if distinct else diags).join(population, SID, "left_semi")
     # the dictionary is a fixed-size reference table (it does not grow with patients)
-    return (diags.join(F.broadcast(code_categories), "icd_code", "left")
-            .select(SID, F.coalesce(F.col("category"), F.lit(OTHER_CATEGORY)).alias("category"))
-            .distinct())
+    pairs = (diags.join(F.broadcast(code_categories), "icd_code", "left")
+             .select(SID, F.coalesce(F.col("category"), F.lit(OTHER_CATEGORY)).alias("category")))
+    return pairs.distinct() if distinct else pairs
 
 
 def diagnosis_categories(diagnoses_icd: DataFrame, d_icd_diagnoses: DataFrame,

@@ -77,3 +77,13 @@ def mark_committed(spark: SparkSession, path: str) -> None:
     model, for example) as committed, once everything in it is in place."""
     fs, hpath, jvm = _fs(spark, path)
     fs.create(jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS"), True).close()
+
+
+def list_subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Sub-folders of ``path`` whose names start with ``prefix``, sorted by name."""
+    fs, hpath, _ = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    names = [s.getPath().toString() for s in fs.listStatus(hpath)
+             if s.isDirectory() and s.getPath().getName().startswith(prefix)]
+    return sorted(names, key=lambda p: p.rsplit("/", 1)[-1])

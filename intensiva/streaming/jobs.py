@@ -1 +1,192 @@
-"""placeholder"""
+"""Streaming jobs over the ordered clinical feeds.
+
+Each feed (a folder of Parquet files) is read with Structured Streaming
+under its declared schema. The jobs below run until the feed is drained
+(``availableNow``), keep their progress and operator state in a
+checkpoint folder, and resume from it when restarted, so a stopped run
+finishes with the same tables as an uninterrupted one.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from intensiva.functions.timeparse import parse_time_text
+from intensiva.operators.cohorts import SID
+from intensiva.operators.features import LAB_ITEMS, VITAL_ITEMS
+from intensiva.session import work_path
+from intensiva.sources.schemas import RAW_SCHEMAS, TIME_TEXT_COLUMNS
+from intensiva.streaming.tables import append_batch, read_appended, read_keyed, upsert
+
+
+def read_feed(spark: SparkSession, data_dir: str, name: str,
+              max_files_per_trigger: int | None = None) -> DataFrame:
+    """A clinical table as a stream: the folder ``<name>/`` or the file
+    ``<name>.parquet`` inside ``data_dir``, under the declared schema, with
+    time texts parsed."""
+    reader = spark.readStream.schema(RAW_SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    folder = os.path.join(data_dir, name)
+    if os.path.isdir(folder):
+        stream = reader.parquet(folder)
+    else:
+        stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    times = TIME_TEXT_COLUMNS.get(name, {})
+    return stream.withColumns({c: parse_time_text(c, form) for c, form in times.items()})
+
+
+def _run(writer, checkpoint: str) -> None:
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
+def _paths(spark, data_dir, name, out_dir):
+    base = out_dir or work_path(spark, data_dir, "streams", name)
+    return os.path.join(base, "table"), os.path.join(base, "checkpoint")
+
+
+# ---------------------------------------------------------------- deduplicating ingest
+
+def ingest_deduplicated(spark: SparkSession, data_dir: str, name: str, key: list[str],
+                        out_dir: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Append every row of the feed whose ``key`` was not delivered before.
+
+    Within a micro-batch the delivery with the smallest ``row_ord`` wins;
+    against earlier batches a left-anti join on the key drops replays (the
+    key columns compare NULL equal to NULL).
+    """
+    table, checkpoint = _paths(spark, data_dir, f"ingest_{name}", out_dir)
+    schema = RAW_SCHEMAS[name]
+    columns = [f.name for f in schema.fields]
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        first = Window.partitionBy(*key).orderBy("row_ord")
+        fresh = (batch.select(*columns).withColumn("_n", F.row_number().over(first))
+                 .where(F.col("_n") == 1).drop("_n"))
+        seen = read_appended(spark, table, schema, before=batch_id).select(*key)
+        cond = [fresh[k].eqNullSafe(seen[k]) for k in key]
+        append_batch(fresh.join(seen, cond, "left_anti"), table, batch_id)
+
+    raw = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        raw = raw.option("maxFilesPerTrigger", max_files_per_trigger)
+    folder = os.path.join(data_dir, name)
+    stream = (raw.parquet(folder) if os.path.isdir(folder)
+              else raw.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir))
+    _run(stream.writeStream.foreachBatch(write_batch), checkpoint)
+    return read_appended(spark, table, schema)
+
+
+def stream_ingest_labevents(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Deduplicated lab results: the first delivery of every ``labevent_id``."""
+    return ingest_deduplicated(spark, data_dir, "labevents", ["labevent_id"], out_dir,
+                               max_files_per_trigger)
+
+
+def stream_ingest_chartevents(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Deduplicated bedside readings: a replay equals an earlier row in every
+    column but ``row_ord``."""
+    key = [f.name for f in RAW_SCHEMAS["chartevents"].fields if f.name != "row_ord"]
+    return ingest_deduplicated(spark, data_dir, "chartevents", key, out_dir,
+                               max_files_per_trigger)
+
+
+# ---------------------------------------------------------------- per-patient state
+
+def maintain_per_patient(spark: SparkSession, data_dir: str, name: str, feed: str,
+                         aggregate, out_dir: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep a per-patient aggregate of a feed current in a keyed table.
+
+    ``aggregate`` turns the feed stream into a ``groupBy(subject_id)``
+    aggregation; Spark keeps its per-patient state across micro-batches in
+    the checkpoint, emits the patients each batch changed (update mode) and
+    the batch upserts them by ``subject_id``.
+    """
+    table, checkpoint = _paths(spark, data_dir, name, out_dir)
+    stream = aggregate(read_feed(spark, data_dir, feed, max_files_per_trigger))
+    schema = stream.schema
+
+    def write_batch(updates: DataFrame, batch_id: int) -> None:
+        upsert(updates, table, SID)
+
+    _run(stream.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
+    return read_keyed(spark, table, schema)
+
+
+def _first_values(items: dict[int, str]):
+    def aggregate(events: DataFrame) -> DataFrame:
+        picked = events.where(F.col("itemid").isin(*items) & F.col("valuenum").isNotNull())
+        aggs = []
+        for item, col in items.items():
+            mine = F.col("itemid") == item
+            aggs.append(F.min_by(F.when(mine, F.col("valuenum")),
+                                 F.when(mine, F.col("row_ord"))).alias(col))
+        return picked.groupBy(SID).agg(*aggs)
+    return aggregate
+
+
+def stream_first_labs(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """First lactate, creatinine and total bilirubin per patient, kept current."""
+    return maintain_per_patient(spark, data_dir, "first_labs", "labevents",
+                                _first_values(LAB_ITEMS), out_dir, max_files_per_trigger)
+
+
+def stream_first_vitals(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """First heart rate and respiratory rate per patient, kept current."""
+    return maintain_per_patient(spark, data_dir, "first_vitals", "chartevents",
+                                _first_values(VITAL_ITEMS), out_dir, max_files_per_trigger)
+
+
+def _lab_statistics(events: DataFrame) -> DataFrame:
+    v = F.col("valuenum")
+    present = F.when(v.isNotNull(), F.col("row_ord"))
+    return events.groupBy(SID).agg(
+        F.var_samp(v).alias("variancia_exames_lab"),
+        (F.max_by(v, present) - F.min_by(v, present)).alias("dif_exames"),
+        F.count("itemid").alias("num_exames_lab"))
+
+
+def stream_lab_statistics(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per-patient lab variance, last minus first value and count, kept current."""
+    return maintain_per_patient(spark, data_dir, "lab_statistics", "labevents",
+                                _lab_statistics, out_dir, max_files_per_trigger)
+
+
+# ---------------------------------------------------------------- joined feeds
+
+def stream_icu_deaths(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Patients who died in the ICU, while admissions and stays arrive as two feeds.
+
+    A stream-stream inner join on (subject_id, hadm_id) keeps unmatched rows
+    of either feed in its state until their partner arrives, in any order;
+    newly found patients are appended once.
+    """
+    table, checkpoint = _paths(spark, data_dir, "icu_deaths", out_dir)
+    adm = (read_feed(spark, data_dir, "admissions", max_files_per_trigger)
+           .where(F.col("deathtime").isNotNull())
+           .select(F.col(SID).alias("a_sid"), F.col("hadm_id").alias("a_hadm"), "deathtime"))
+    stays = (read_feed(spark, data_dir, "icustays", max_files_per_trigger)
+             .where(F.col("intime").isNotNull() & F.col("outtime").isNotNull())
+             .select(SID, "hadm_id", "intime", "outtime"))
+    found = stays.join(adm, (F.col(SID) == F.col("a_sid")) & (F.col("hadm_id") == F.col("a_hadm"))
+                       & F.col("deathtime").between(F.col("intime"), F.col("outtime")))
+    schema = found.select(SID).schema
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        seen = read_appended(spark, table, schema, before=batch_id)
+        append_batch(batch.select(SID).distinct().join(seen, SID, "left_anti"), table, batch_id)
+
+    _run(found.select(SID).writeStream.foreachBatch(write_batch), checkpoint)
+    return read_appended(spark, table, schema)
