@@ -188,17 +188,23 @@ def _model_dir(spark: SparkSession, data_dir: str) -> str:
 
 
 def model_save(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the fitted model, load it back and report what the loaded stages hold:
-    per feature the fill value, mean, scale and weight, and the intercept."""
+    """Save the fitted model, load it back, check that the loaded pipeline
+    scores every feature table row exactly as the fitted model does, and
+    report what the stored stages hold: per feature the fill value, mean,
+    scale and weight, and the intercept."""
     tr = training(spark, data_dir)
     path = save_model(spark, tr.model, _model_dir(spark, data_dir))
-    loaded = PipelineModel.load(path)
-    lr = loaded.stages[-1]
-    weights = lr.coefficients.toArray().tolist()
+    loaded = M.score_with_pipeline(PipelineModel.load(path), tr.table).select(
+        M.SID, F.col("margin").alias("_loaded"))
+    fitted = M.score(tr.model, tr.table).select(M.SID, "margin")
+    gap = fitted.join(loaded, M.SID).agg(
+        F.max(F.abs(F.col("margin") - F.col("_loaded")))).collect()[0][0]
+    if gap is not None and gap > 1e-9:
+        raise RuntimeError(f"stored model scores differ from the fitted model by {gap}")
     prep = tr.model.prep
-    rows = [(f, float(prep.medians[f]), float(prep.means[f]), float(prep.scale(f)), weights[i])
-            for i, f in enumerate(prep.features)]
-    rows.append((M.INTERCEPT, None, None, None, weights[-1]))
+    rows = [(f, float(prep.medians[f]), float(prep.means[f]), float(prep.scale(f)),
+             float(tr.model.coefficients[f])) for f in prep.features]
+    rows.append((M.INTERCEPT, None, None, None, float(tr.model.intercept)))
     return spark.createDataFrame(
         rows, "feature string, median double, mean double, scale double, coefficient double")
 
