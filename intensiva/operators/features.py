@@ -79,27 +79,42 @@ def admission_stay_waits(admissions: DataFrame, icustays: DataFrame) -> DataFram
             .withColumn("wait", fractional_days("admittime", "intime")))
 
 
-def time_to_icu(admissions: DataFrame, icustays: DataFrame) -> DataFrame:
-    """Days from admission to ICU entry for each patient's first-listed pair.
-
-    Pairs are distinct (patient, wait) values, NULL a value of its own. A
-    patient whose first pair (by admission, then stay feed position) has no
-    wait takes the exact median wait over all pairs. ``pair_count`` is the
-    patient's number of distinct pairs.
-    """
+def time_to_icu_parts(admissions: DataFrame,
+                      icustays: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per patient, the wait of the first-listed pair (by admission, then stay
+    feed position) and the number of distinct (patient, wait) pairs, NULL a
+    value of its own; and the distinct non-null (patient, wait) pairs, the
+    population of the fill median."""
     waits = admission_stay_waits(admissions, icustays)
     first = Window.partitionBy(SID).orderBy(F.col("adm_ord"), F.col("stay_ord").asc_nulls_first())
     per_patient = (waits.withColumn("_n", F.row_number().over(first))
                    .groupBy(SID).agg(
                        F.max(F.when(F.col("_n") == 1, F.col("wait"))).alias("first_wait"),
                        (F.count_distinct("wait")
-                        + F.max(F.col("wait").isNull().cast("int"))).alias("pair_count")))
+                        + F.max(F.col("wait").isNull().cast("int"))).cast("long")
+                       .alias("pair_count")))
     distinct_waits = waits.where(F.col("wait").isNotNull()).select(SID, "wait").distinct()
+    return per_patient, distinct_waits
+
+
+def wait_median(distinct_waits: DataFrame) -> float | None:
+    """Exact median of the distinct waits; one scalar to the driver."""
     found = exact_median(distinct_waits, None, "wait").collect()
-    median = found[0]["median"] if found else None
+    return found[0]["median"] if found else None
+
+
+def time_to_icu(admissions: DataFrame, icustays: DataFrame) -> DataFrame:
+    """Days from admission to ICU entry for each patient's first-listed pair.
+
+    A patient whose first pair has no wait takes the exact median wait over
+    all distinct pairs. ``pair_count`` is the patient's number of distinct
+    pairs.
+    """
+    per_patient, distinct_waits = time_to_icu_parts(admissions, icustays)
+    median = wait_median(distinct_waits)
     return per_patient.select(
         SID, F.coalesce(F.col("first_wait"), F.lit(median).cast("double")).alias("tempo_antes_uti"),
-        F.col("pair_count").cast("long"))
+        "pair_count")
 
 
 def _first_last_spread(value: Column, order: Column) -> Column:
@@ -158,24 +173,33 @@ def first_value_per_patient_item(labevents: DataFrame) -> DataFrame:
                 F.min("row_ord").alias("first_row_ord")))
 
 
-def feature_table_unfilled(patients: DataFrame, admissions: DataFrame, icustays: DataFrame,
-                           diagnoses_icd: DataFrame, prescriptions: DataFrame,
-                           procedureevents: DataFrame, labevents: DataFrame,
-                           chartevents: DataFrame) -> DataFrame:
-    """The feature table before median filling, plus each patient's pair count.
+# Per-patient rows before any median fill: the wait of the first pair stays
+# raw, since its fill value is a median over all patients.
+PATIENT_ROW_COLUMNS = ([(c, t) for c, t in FEATURE_TABLE_COLUMNS if c != "tempo_antes_uti"]
+                       + [("first_wait", "double"), ("pair_weight", "long")])
+
 
-    One row per patient row; features a patient has no source rows for are
-    NULL, except the treatment flags, which are 0.
+def patient_feature_rows(patients: DataFrame, admissions: DataFrame, icustays: DataFrame,
+                         diagnoses_icd: DataFrame, prescriptions: DataFrame,
+                         procedureevents: DataFrame, labevents: DataFrame,
+                         chartevents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every feature that depends on one patient's own rows only, one row per
+    patient row, and the patients' distinct waits.
+
+    Features a patient has no source rows for are NULL, except the treatment
+    flags, which are 0. Each row depends on nothing outside its patient, so
+    rows of patients without new source rows can be kept as stored.
     """
     base = patients.select(
         SID,
         F.when(F.col("gender") == "M", 1).when(F.col("gender") == "F", 0).cast("int")
         .alias("gender"),
         "anchor_age")
+    waits, distinct_waits = time_to_icu_parts(admissions, icustays)
     parts = [
         outcome_labels(patients, admissions, icustays).select(SID, "target"),
         utilization_features(icustays, admissions, diagnoses_icd, procedureevents),
-        time_to_icu(admissions, icustays),
+        waits,
         lab_statistics(labevents),
         treatment_flags(patients, procedureevents, prescriptions),
         first_vitals(chartevents),
@@ -193,8 +217,29 @@ def feature_table_unfilled(patients: DataFrame, admissions: DataFrame, icustays:
         "log_dif_exames": log_dif,
         "pair_weight": F.greatest(F.coalesce(F.col("pair_count"), F.lit(1)), F.lit(1)),
     })
-    return out.select(*[F.col(c).cast(t).alias(c) for c, t in FEATURE_TABLE_COLUMNS],
-                      F.col("pair_weight").cast("long"))
+    rows = out.select(*[F.col(c).cast(t).alias(c) for c, t in PATIENT_ROW_COLUMNS])
+    return rows, distinct_waits
+
+
+def fill_waits(rows: DataFrame, median: float | None) -> DataFrame:
+    """Feature table columns plus pair weight, the missing first wait taking
+    the median wait."""
+    wait = F.coalesce(F.col("first_wait"), F.lit(median).cast("double"))
+    return rows.withColumn("tempo_antes_uti", wait).select(
+        *[F.col(c).cast(t).alias(c) for c, t in FEATURE_TABLE_COLUMNS],
+        F.col("pair_weight").cast("long"))
+
+
+def feature_table_unfilled(patients: DataFrame, admissions: DataFrame, icustays: DataFrame,
+                           diagnoses_icd: DataFrame, prescriptions: DataFrame,
+                           procedureevents: DataFrame, labevents: DataFrame,
+                           chartevents: DataFrame) -> DataFrame:
+    """The feature table before the five median fills, plus each patient's
+    pair weight; the first wait is already filled with the median wait."""
+    rows, distinct_waits = patient_feature_rows(
+        patients, admissions, icustays, diagnoses_icd, prescriptions, procedureevents,
+        labevents, chartevents)
+    return fill_waits(rows, wait_median(distinct_waits))
 
 
 def _long(df: DataFrame, columns: list[str], weight: str | None = None) -> DataFrame:

@@ -87,3 +87,10 @@ def list_subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
     names = [s.getPath().toString() for s in fs.listStatus(hpath)
              if s.isDirectory() and s.getPath().getName().startswith(prefix)]
     return sorted(names, key=lambda p: p.rsplit("/", 1)[-1])
+
+
+def discard_uncommitted(spark: SparkSession, path: str) -> None:
+    """Remove a version folder this run created and will not commit."""
+    fs, hpath, _ = _fs(spark, path)
+    if fs.exists(hpath) and not committed_versions(spark, path.rsplit("/", 1)[0]).count(path):
+        fs.delete(hpath, True)
