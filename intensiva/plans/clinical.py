@@ -14,7 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intensiva.operators import cohorts, diagnoses, features, quality, summaries, treatments
+from intensiva.operators import (
+    cohorts, diagnoses, features, quality, refresh, summaries, treatments)
 from intensiva.plans.ingest import ingest
 from intensiva.session import work_path
 from intensiva.sources.catalog import clinical_tables
@@ -253,6 +254,15 @@ def feature_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_feature_table(spark, data_dir)
 
 
+def refresh_feature_table(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
+    """Bring the feature table stored in ``state_dir`` up to date with the
+    clinical tables in ``data_dir`` (a first run builds it); see
+    :mod:`intensiva.operators.refresh`."""
+    t = _t(spark, data_dir)
+    return refresh.refresh_feature_table(
+        dict(zip(refresh.SOURCE_TABLES, _feature_inputs(t))), state_dir)
+
+
 def feature_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_table_profile(feature_table(spark, data_dir))
 
