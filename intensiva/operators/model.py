@@ -25,6 +25,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -201,40 +202,48 @@ def _scaled_sql(prep: Preprocessing) -> tuple[str, str]:
     return impute_sql, scale_sql
 
 
+def _step_sums(beta: np.ndarray):
+    """Per task: the loss, the gradient and the Hessian sums of its rows at
+    ``beta``, one array of 1 + d + d^2 values, computed with numpy on Arrow
+    batches."""
+    dim = len(beta)
+
+    def run(batches):
+        acc = np.zeros(1 + dim + dim * dim)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf["_x"].to_numpy())
+            y = pdf["_y"].to_numpy(dtype=float)
+            s = pdf["_s"].to_numpy(dtype=float)
+            m = x @ beta
+            p = 1.0 / (1.0 + np.exp(-m))
+            acc[0] += float(np.sum(s * (np.maximum(m, 0.0) + np.log1p(np.exp(-np.abs(m)))
+                                        - y * m)))
+            acc[1:1 + dim] += x.T @ (s * (p - y))
+            acc[1 + dim:] += (x.T @ (x * (s * p * (1.0 - p))[:, None])).reshape(-1)
+        yield pd.DataFrame({"_v": [acc.tolist()]})
+
+    return run
+
+
 def _newton_solve(rows: DataFrame, dim: int, c_penalty: float, max_iter: int = 50,
                   tol: float = 1e-12) -> list[float]:
     """Minimise 0.5 |beta|^2 + C * sum_i s_i * logloss(y_i, beta . x_i) by Newton steps.
 
     ``rows`` holds ``_x`` (array of ``dim`` doubles, bias included), ``_y``
-    and ``_s``. Each step is one aggregation over the rows: the loss, the
-    gradient and the Hessian are summed with partial aggregation, and the
-    small linear system is solved on the driver. A
-    step that raises the loss is halved; the objective is strongly convex,
-    so the steps converge quadratically to its unique minimum.
+    and ``_s``. Each step is one pass over the rows: every task sums the
+    loss, gradient and Hessian of its rows into one array, the arrays are
+    summed cell by cell, and the small linear system is solved on the
+    driver. A step that raises the loss is halved; the objective is strongly
+    convex, so the steps converge quadratically to its unique minimum.
     """
-    spark = rows.sparkSession
     beta = np.zeros(dim)
     prev_beta, prev_loss = None, None
     for _ in range(max_iter):
-        # the coefficients travel as data (a one-row broadcast), not as literals,
-        # so every iteration runs the same generated code
-        current = F.broadcast(spark.createDataFrame([([float(b) for b in beta],)],
-                                                    "_b array<double>"))
-        m = F.aggregate(F.zip_with(F.col("_x"), F.col("_b"), lambda a, b: a * b),
-                        F.lit(0.0), lambda acc, v: acc + v)
-        # margin and its derived terms are computed once per row, then summed
-        per_row = rows.crossJoin(current).select("_x", "_y", "_s", m.alias("_m")).select(
-            "_x", "_y", "_s", "_m", (1.0 / (1.0 + F.exp(-F.col("_m")))).alias("_p"))
-        l = F.col("_s") * (F.greatest(F.col("_m"), F.lit(0.0))
-                           + F.log1p(F.exp(-F.abs(F.col("_m")))) - F.col("_y") * F.col("_m"))
-        r = F.col("_s") * (F.col("_p") - F.col("_y"))
-        h = F.col("_s") * F.col("_p") * (1.0 - F.col("_p"))
-        # one (cell, value) pair per loss, gradient and Hessian cell; summed per
-        # cell with partial aggregation, so each task ships 1 + d + d^2 rows
-        cells = F.concat(F.array(l), F.transform("_x", lambda v: v * r),
-                         F.flatten(F.transform("_x", lambda u: F.transform(
-                             "_x", lambda v: u * v * h))))
-        sums = (per_row.select(F.posexplode(cells).alias("_i", "_v"))
+        partial = rows.mapInPandas(_step_sums(beta.copy()), "_v array<double>")
+        # at most one (1 + d + d^2)-array per task; summed per cell
+        sums = (partial.select(F.posexplode("_v").alias("_i", "_v"))
                 .groupBy("_i").agg(F.sum("_v").alias("_v")).collect())
         out = [0.0] * (1 + dim + dim * dim)
         for row in sums:

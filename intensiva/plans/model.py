@@ -11,6 +11,7 @@ change to the source files starts a new fit.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -148,12 +149,17 @@ def cross_validation_scores(table: DataFrame, n_folds: int = M.N_FOLDS) -> list[
     """Refit the whole procedure on all rows outside each fold and score the fold."""
     folds = M.stratified_folds(table, n_folds=n_folds)
     rows = table.join(folds.select(M.SID, "fold", "rank"), M.SID).cache()
-    scores = []
-    for f in range(n_folds):
+
+    def one_fold(f: int) -> tuple:
         fit = M.fit_model(rows.where(F.col("fold") != f), MODEL_FEATURES)
         held = M.score(fit, rows.where(F.col("fold") == f))
         m = M.binary_metrics(held).collect()[0]
-        scores.append((f, m["precision"], m["recall"], m["f1"], m["accuracy"]))
+        return (f, m["precision"], m["recall"], m["f1"], m["accuracy"])
+
+    # the folds are independent; their jobs are submitted side by side and
+    # share the executors, instead of waiting on each other's small steps
+    with ThreadPoolExecutor(max_workers=n_folds) as pool:
+        scores = list(pool.map(one_fold, range(n_folds)))
     rows.unpersist()
     means = tuple(sum(s[i] for s in scores) / len(scores) for i in range(1, 5))
     return scores + [(None, *means)]
