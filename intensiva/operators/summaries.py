@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intensiva.functions.text import two_decimals
+from intensiva.functions.quantiles import exact_median
+from intensiva.functions.timeparse import fractional_days
 from intensiva.operators.cohorts import SID
 
 HISTOGRAM_BINS = 30
@@ -192,3 +194,40 @@ def long_form(df: DataFrame, section: str, label: Column | str,
             F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
             for m in measures])).alias("r")).select("section", "label", "r.measure", "r.value")
 
+
+
+def stay_los_by_careunit(admissions: DataFrame, icustays: DataFrame) -> DataFrame:
+    """ICU stay length and ICU deaths per first care unit.
+
+    Per unit: distinct stays and patients, mean and exact median stay length
+    (each stay once, its length from entry and exit times; replayed rows
+    repeat a stay), ICU deaths (patients whose death time lies within a stay
+    of that unit in the same admission, ends included) and the death rate
+    per 100 patients. Stay rows without a care unit are left out. Units are
+    few, so every aggregate is partially combined before its shuffle; a unit
+    holding most stays stays cheap.
+    """
+    stays = (icustays.where(F.col("first_careunit").isNotNull())
+             .select(SID, "hadm_id", "stay_id", "first_careunit", "intime", "outtime"))
+    per_stay = (stays.withColumn("icu_los", fractional_days("intime", "outtime"))
+                .groupBy("first_careunit", "stay_id").agg(F.max("icu_los").alias("icu_los")))
+    los = per_stay.groupBy("first_careunit").agg(
+        F.count(F.lit(1)).alias("stays"), F.avg("icu_los").alias("mean_icu_days"))
+    medians = exact_median(per_stay, "first_careunit", "icu_los").select(
+        "first_careunit", F.col("median").alias("median_icu_days"))
+    patients = (stays.select("first_careunit", SID).distinct()
+                .groupBy("first_careunit").agg(F.count(F.lit(1)).alias("patients")))
+    deaths = admissions.where(F.col("deathtime").isNotNull()).select(SID, "hadm_id", "deathtime")
+    died = (stays.where(F.col("intime").isNotNull() & F.col("outtime").isNotNull())
+            .join(deaths, [SID, "hadm_id"])
+            .where(F.col("deathtime").between(F.col("intime"), F.col("outtime")))
+            .select("first_careunit", SID).distinct()
+            .groupBy("first_careunit").agg(F.count(F.lit(1)).alias("icu_deaths")))
+    out = (los.join(patients, "first_careunit")
+           .join(medians, "first_careunit", "left")
+           .join(died, "first_careunit", "left"))
+    deaths_n = F.coalesce(F.col("icu_deaths"), F.lit(0)).cast("long")
+    return out.select(
+        "first_careunit", "stays", "patients", "mean_icu_days", "median_icu_days",
+        deaths_n.alias("icu_deaths"),
+        F.try_divide(deaths_n * 100.0, F.col("patients")).alias("mortality_pct"))

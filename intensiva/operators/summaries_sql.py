@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the report summaries, over the raw tables."""
 
-from intensiva.sources.typed_sql import TYPED_TABLES_CTE, days_sql
+from intensiva.sources.typed_sql import TYPED_TABLES_CTE, days_sql, parse_datetime_sql
 
 ICU_OVERVIEW_SQL = TYPED_TABLES_CTE + f"""
 SELECT (SELECT count(*) FROM cohort) AS patients, (SELECT count(*) FROM icu_dead) AS deaths,
@@ -63,3 +63,29 @@ SELECT CAST(bins.bin AS INTEGER) AS bin, bins.lower, bins.upper,
      AND (v.x < bins.upper OR (bins.bin = 30 AND v.x <= (SELECT hi FROM b)))) AS n
 FROM bins
 """
+
+STAY_LOS_BY_CAREUNIT_SQL = f"""
+WITH st AS (
+  SELECT subject_id, hadm_id, stay_id, first_careunit,
+         {parse_datetime_sql('intime')} AS intime, {parse_datetime_sql('outtime')} AS outtime
+  FROM icustays WHERE first_careunit IS NOT NULL),
+ad AS (
+  SELECT subject_id, hadm_id, {parse_datetime_sql('deathtime')} AS deathtime FROM admissions),
+per_stay AS (
+  SELECT first_careunit, stay_id, max({days_sql('intime', 'outtime')}) AS icu_los
+  FROM st GROUP BY first_careunit, stay_id),
+died AS (
+  SELECT DISTINCT s.first_careunit, s.subject_id FROM st s JOIN ad a
+    ON s.subject_id = a.subject_id AND s.hadm_id = a.hadm_id
+  WHERE a.deathtime IS NOT NULL AND s.intime IS NOT NULL AND s.outtime IS NOT NULL
+    AND a.deathtime BETWEEN s.intime AND s.outtime)
+SELECT u.first_careunit, u.stays, p.patients, u.mean_icu_days, u.median_icu_days,
+  coalesce(d.n, 0) AS icu_deaths, 100.0 * coalesce(d.n, 0) / p.patients AS mortality_pct
+FROM (SELECT first_careunit, count(*) AS stays, avg(icu_los) AS mean_icu_days,
+             median(icu_los) AS median_icu_days
+      FROM per_stay GROUP BY first_careunit) u
+JOIN (SELECT first_careunit, count(DISTINCT subject_id) AS patients
+      FROM st GROUP BY first_careunit) p USING (first_careunit)
+LEFT JOIN (SELECT first_careunit, count(*) AS n FROM died GROUP BY first_careunit) d
+  USING (first_careunit)
+"""

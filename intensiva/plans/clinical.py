@@ -86,6 +86,11 @@ def icu_overview(spark: SparkSession, data_dir: str) -> DataFrame:
                                   cohorts.icu_los_per_stay(t.icustays))
 
 
+def stay_los_by_careunit(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return summaries.stay_los_by_careunit(t.admissions, t.icustays)
+
+
 def icu_overview_formatted(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.icu_overview_formatted(icu_overview(spark, data_dir))
 

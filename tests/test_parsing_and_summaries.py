@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from intensiva.functions.text import two_decimals
 from intensiva.functions.timeparse import parse_date_text, parse_datetime_text, whole_days
+from intensiva.operators import summaries
 from intensiva.operators.summaries import icu_los_histogram
+from tests.builders import typed_table
 
 
 def test_only_exact_real_instants_parse(spark):
@@ -44,3 +46,29 @@ def test_histogram_edges_and_empty_bins(spark):
     assert sum(r["n"] for r in rows) == 2 and rows[0]["lower"] == 1.5
     empty = spark.createDataFrame([(None,)], "icu_los double")
     assert icu_los_histogram(empty).count() == 0
+
+
+def test_stay_los_by_careunit_counts_each_stay_once(spark):
+    # made-up stays: a replayed stay, a death at the exact exit time and a
+    # stay whose exit time is missing
+    adm = typed_table(spark, "admissions", [
+        {"subject_id": 1, "hadm_id": 10, "deathtime": "2101-01-04 00:00:00", "row_ord": 1},
+        {"subject_id": 2, "hadm_id": 20, "deathtime": None, "row_ord": 2},
+    ])
+    stays = typed_table(spark, "icustays", [
+        {"subject_id": 1, "hadm_id": 10, "stay_id": 100, "first_careunit": "A",
+         "intime": "2101-01-01 00:00:00", "outtime": "2101-01-04 00:00:00", "row_ord": 1},
+        {"subject_id": 1, "hadm_id": 10, "stay_id": 100, "first_careunit": "A",
+         "intime": "2101-01-01 00:00:00", "outtime": "2101-01-04 00:00:00", "row_ord": 2},
+        {"subject_id": 2, "hadm_id": 20, "stay_id": 200, "first_careunit": "A",
+         "intime": "2101-02-01 00:00:00", "outtime": "2101-02-02 00:00:00", "row_ord": 3},
+        {"subject_id": 2, "hadm_id": 20, "stay_id": 201, "first_careunit": "B",
+         "intime": "2101-02-03 00:00:00", "outtime": None, "row_ord": 4},
+    ])
+    rows = {r["first_careunit"]: r for r in summaries.stay_los_by_careunit(adm, stays).collect()}
+    a, b = rows["A"], rows["B"]
+    assert (a["stays"], a["patients"], a["icu_deaths"]) == (2, 2, 1)
+    assert a["mean_icu_days"] == 2.0 and a["median_icu_days"] == 2.0
+    assert a["mortality_pct"] == 50.0
+    assert (b["stays"], b["patients"], b["icu_deaths"]) == (1, 1, 0)
+    assert b["mean_icu_days"] is None and b["median_icu_days"] is None

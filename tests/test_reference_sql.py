@@ -36,6 +36,7 @@ CASES = [
     (clinical.diagnosis_categories, diagnoses_sql.DIAGNOSIS_CATEGORIES_SQL),
     (clinical.diagnosis_category_mortality, diagnoses_sql.DIAGNOSIS_CATEGORY_MORTALITY_SQL),
     (clinical.icu_overview, summaries_sql.ICU_OVERVIEW_SQL),
+    (clinical.stay_los_by_careunit, summaries_sql.STAY_LOS_BY_CAREUNIT_SQL),
     (clinical.gender_distribution, summaries_sql.GENDER_DISTRIBUTION_SQL),
     (clinical.gender_mortality, summaries_sql.GENDER_MORTALITY_SQL),
     (clinical.icu_death_counts, summaries_sql.ICU_DEATH_COUNTS_SQL),
