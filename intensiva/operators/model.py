@@ -372,6 +372,31 @@ def confusion_matrix(predictions: DataFrame) -> DataFrame:
         for a in (0, 1) for b in (0, 1)])).alias("r")).select("r.*")
 
 
+def calibration(predictions: DataFrame, bins: int = 10) -> DataFrame:
+    """Predicted probability against the observed death rate in ``bins``
+    equal-width probability bins, the last one closed; empty bins keep
+    their row with zero patients.
+
+    ``predictions`` needs the label and ``margin``; the probability is
+    recomputed from the margin. The grid of bins is a fixed-size broadcast.
+    """
+    prob = 1.0 / (1.0 + F.exp(-F.col("margin")))
+    b = F.least(F.floor(prob * bins).cast("int") + 1, F.lit(bins))
+    counts = (predictions.where(F.col("margin").isNotNull())
+              .select(b.alias("bin"), prob.alias("_p"), F.col(LABEL).cast("double").alias("_y"))
+              .groupBy("bin").agg(F.count(F.lit(1)).alias("patients"),
+                                  F.avg("_p").alias("mean_predicted"),
+                                  F.avg("_y").alias("observed_rate")))
+    grid = predictions.sparkSession.range(1, bins + 1).select(
+        F.col("id").cast("int").alias("bin"))
+    return (F.broadcast(grid).join(counts, "bin", "left")
+            .select("bin", ((F.col("bin") - 1) / F.lit(float(bins))).alias("lower"),
+                    (F.col("bin") / F.lit(float(bins))).alias("upper"),
+                    F.coalesce(F.col("patients"), F.lit(0)).cast("long").alias("patients"),
+                    "mean_predicted", "observed_rate")
+            .orderBy("bin"))
+
+
 def classification_report(predictions: DataFrame) -> DataFrame:
     """Per-class precision, recall, F1 and support; accuracy; macro and weighted means."""
     y, p = F.col(LABEL), F.col("prediction")

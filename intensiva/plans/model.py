@@ -114,6 +114,11 @@ def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.binary_metrics(predict_holdout(spark, data_dir))
 
 
+def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out predicted probability against observed death rate, ten bins."""
+    return M.calibration(predict_holdout(spark, data_dir))
+
+
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.classification_report(predict_holdout(spark, data_dir))
 

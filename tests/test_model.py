@@ -91,3 +91,25 @@ def test_shap_contributions_add_up_to_margin(spark):
     margins = M.score(fit, ranked).select("subject_id", "margin")
     gap = sums.join(margins, "subject_id").agg(F.max(F.abs(F.col("total") - F.col("margin"))))
     assert gap.first()[0] < 1e-9
+
+
+def test_calibration_matches_brute_force_bins(spark):
+    rng = np.random.default_rng(11)
+    margins = list(rng.normal(0, 3, 200)) + [0.0, 40.0, -40.0, None]
+    labels = [int(v) for v in rng.integers(0, 2, len(margins))]
+    preds = spark.createDataFrame(
+        [(i, y, None if m is None else float(m)) for i, (y, m) in enumerate(zip(labels, margins))],
+        "subject_id long, target int, margin double")
+    got = {r["bin"]: r for r in M.calibration(preds).collect()}
+    assert sorted(got) == list(range(1, 11))
+    for b in range(1, 11):
+        members = [(1 / (1 + np.exp(-m)), y) for m, y in zip(margins, labels)
+                   if m is not None and min(int(np.floor(10 / (1 + np.exp(-m)))) + 1, 10) == b]
+        r = got[b]
+        assert r["patients"] == len(members)
+        assert (r["lower"], r["upper"]) == pytest.approx(((b - 1) / 10, b / 10))
+        if members:
+            assert r["mean_predicted"] == pytest.approx(np.mean([p for p, _ in members]))
+            assert r["observed_rate"] == pytest.approx(np.mean([y for _, y in members]))
+        else:
+            assert r["mean_predicted"] is None and r["observed_rate"] is None
