@@ -150,22 +150,51 @@ def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- cross-validation
 
-def cross_validation_scores(table: DataFrame, n_folds: int = M.N_FOLDS) -> list[tuple]:
+@dataclass
+class FoldFit:
+    fold: int
+    model: M.LinearModel
+    scores: tuple
+
+
+def cross_validation_fits(table: DataFrame, n_folds: int = M.N_FOLDS) -> list[FoldFit]:
     """Refit the whole procedure on all rows outside each fold and score the fold."""
     folds = M.stratified_folds(table, n_folds=n_folds)
     rows = table.join(folds.select(M.SID, "fold", "rank"), M.SID).cache()
 
-    def one_fold(f: int) -> tuple:
+    def one_fold(f: int) -> FoldFit:
         fit = M.fit_model(rows.where(F.col("fold") != f), MODEL_FEATURES)
         held = M.score(fit, rows.where(F.col("fold") == f))
         m = M.binary_metrics(held).collect()[0]
-        return (f, m["precision"], m["recall"], m["f1"], m["accuracy"])
+        return FoldFit(f, fit, (m["precision"], m["recall"], m["f1"], m["accuracy"]))
 
     # the folds are independent; their jobs are submitted side by side and
     # share the executors, instead of waiting on each other's small steps
     with ThreadPoolExecutor(max_workers=n_folds) as pool:
-        scores = list(pool.map(one_fold, range(n_folds)))
+        fits = list(pool.map(one_fold, range(n_folds)))
     rows.unpersist()
+    return fits
+
+
+_CV_FITS: dict[tuple, list[FoldFit]] = {}
+
+
+def _fold_fits(spark: SparkSession, data_dir: str) -> list[FoldFit]:
+    """The cross-validation fits of a source folder, kept for the session
+    like the main fit, so scores and coefficients share them."""
+    key = (id(spark), os.path.abspath(data_dir), _fingerprint(data_dir))
+    if key not in _CV_FITS:
+        _CV_FITS[key] = cross_validation_fits(feature_rows(spark, data_dir))
+    return _CV_FITS[key]
+
+
+def cross_validation_scores(table: DataFrame, n_folds: int = M.N_FOLDS) -> list[tuple]:
+    """Per fold precision, recall, F1 and accuracy, then their unweighted means."""
+    return _scores_of(cross_validation_fits(table, n_folds))
+
+
+def _scores_of(fits: list[FoldFit]) -> list[tuple]:
+    scores = [(f.fold, *f.scores) for f in fits]
     means = tuple(sum(s[i] for s in scores) / len(scores) for i in range(1, 5))
     return scores + [(None, *means)]
 
@@ -174,8 +203,21 @@ _CV_SCHEMA = "fold int, precision double, recall double, f1 double, accuracy dou
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.createDataFrame(cross_validation_scores(feature_rows(spark, data_dir)),
-                                 _CV_SCHEMA)
+    return spark.createDataFrame(_scores_of(_fold_fits(spark, data_dir)), _CV_SCHEMA)
+
+
+def fold_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights and intercept fitted on each cross-validation fold, beside the
+    final fit (fold NULL), with each weight's spread across the folds, to
+    show how stable the model is."""
+    rows = [(f.fold, name, value) for f in _fold_fits(spark, data_dir)
+            for name, value in model_coefficients(f.model)]
+    rows += [(None, name, value) for name, value in model_coefficients(training(spark, data_dir).model)]
+    coefs = spark.createDataFrame(rows, "fold int, feature string, coefficient double")
+    spread = (coefs.where(F.col("fold").isNotNull()).groupBy("feature")
+              .agg(F.stddev_pop("coefficient").alias("fold_std")))
+    return coefs.join(spread, "feature", "left").select(
+        "fold", "feature", "coefficient", "fold_std")
 
 
 # ---------------------------------------------------------------- stored model

@@ -113,3 +113,19 @@ def test_calibration_matches_brute_force_bins(spark):
             assert r["observed_rate"] == pytest.approx(np.mean([y for _, y in members]))
         else:
             assert r["mean_predicted"] is None and r["observed_rate"] is None
+
+
+def test_fold_coefficients_cover_every_fold(spark, sample_dir):
+    from intensiva.plans import model as PM
+    coefs = PM.fold_model_coefficients(spark, sample_dir).collect()
+    folds = {r["fold"] for r in coefs}
+    assert folds == {None, 0, 1, 2, 3, 4}
+    final = {r["feature"]: r["coefficient"] for r in coefs if r["fold"] is None}
+    fitted = dict(PM.model_coefficients(PM.training(spark, sample_dir).model))
+    assert final == pytest.approx(fitted)
+    for r in coefs:
+        values = [x["coefficient"] for x in coefs
+                  if x["feature"] == r["feature"] and x["fold"] is not None]
+        assert r["fold_std"] == pytest.approx(float(np.std(values)))
+    cv = PM.cross_validate(spark, sample_dir).collect()
+    assert [r["fold"] for r in cv] == [0, 1, 2, 3, 4, None]
