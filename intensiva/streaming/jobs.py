@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from intensiva.functions.timeparse import parse_time_text
 from intensiva.operators.cohorts import SID
 from intensiva.operators.features import LAB_ITEMS, VITAL_ITEMS
+from intensiva.operators.quality import feed_lateness_by_hour
 from intensiva.session import work_path
 from intensiva.sources.schemas import RAW_SCHEMAS, TIME_TEXT_COLUMNS
 from intensiva.streaming.tables import append_batch, read_appended, read_keyed, upsert
@@ -100,27 +101,35 @@ def stream_ingest_chartevents(spark: SparkSession, data_dir: str, out_dir: str |
 
 # ---------------------------------------------------------------- per-patient state
 
-def maintain_per_patient(spark: SparkSession, data_dir: str, name: str, feed: str,
-                         aggregate, out_dir: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep a per-patient aggregate of a feed current in a keyed table.
+def maintain_keyed(spark: SparkSession, data_dir: str, name: str, feed: str, aggregate,
+                   key: str, out_dir: str | None = None,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep a keyed aggregate of a feed current in a keyed table.
 
-    ``aggregate`` turns the feed stream into a ``groupBy(subject_id)``
-    aggregation; Spark keeps its per-patient state across micro-batches in
-    the checkpoint, emits the patients each batch changed (update mode) and
-    the batch upserts them by ``subject_id``.
+    ``aggregate`` turns the feed stream into a ``groupBy(key)`` aggregation;
+    Spark keeps its per-key state across micro-batches in the checkpoint,
+    emits the keys each batch changed (update mode) with their complete
+    values, and the batch upserts them by ``key``.
     """
     table, checkpoint = _paths(spark, data_dir, name, out_dir)
     stream = aggregate(read_feed(spark, data_dir, feed, max_files_per_trigger))
     schema = stream.schema
 
     def write_batch(updates: DataFrame, batch_id: int) -> None:
-        upsert(updates, table, SID)
+        upsert(updates, table, key)
 
     _run(stream.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
     return read_keyed(spark, table, schema)
 
 
+def maintain_per_patient(spark: SparkSession, data_dir: str, name: str, feed: str,
+                         aggregate, out_dir: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep a per-patient aggregate of a feed current, keyed by ``subject_id``."""
+    return maintain_keyed(spark, data_dir, name, feed, aggregate, SID, out_dir,
+                          max_files_per_trigger)
+
+
 def _first_values(items: dict[int, str]):
     def aggregate(events: DataFrame) -> DataFrame:
         picked = events.where(F.col("itemid").isin(*items) & F.col("valuenum").isNotNull())
@@ -163,6 +172,20 @@ def stream_lab_statistics(spark: SparkSession, data_dir: str, out_dir: str | Non
                                 _lab_statistics, out_dir, max_files_per_trigger)
 
 
+def stream_feed_lateness_by_hour(spark: SparkSession, data_dir: str,
+                                out_dir: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Readings stored per hour of storage and those stored over an hour after
+    charting, kept current while the chart feed arrives.
+
+    No watermark is set, so a reading that arrives late is still counted in
+    its hour; the state holds one entry per hour of storage, which grows
+    with the feed's time span, not with its rows.
+    """
+    return maintain_keyed(spark, data_dir, "feed_lateness_by_hour", "chartevents",
+                          feed_lateness_by_hour, "hour_start", out_dir, max_files_per_trigger)
+
+
 # ---------------------------------------------------------------- joined feeds
 
 def stream_icu_deaths(spark: SparkSession, data_dir: str, out_dir: str | None = None,
