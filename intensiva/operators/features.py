@@ -11,7 +11,7 @@ joins add no further exchange of the large event tables.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intensiva.functions.quantiles import exact_median
@@ -86,10 +86,13 @@ def time_to_icu_parts(admissions: DataFrame,
     value of its own; and the distinct non-null (patient, wait) pairs, the
     population of the fill median."""
     waits = admission_stay_waits(admissions, icustays)
-    first = Window.partitionBy(SID).orderBy(F.col("adm_ord"), F.col("stay_ord").asc_nulls_first())
-    per_patient = (waits.withColumn("_n", F.row_number().over(first))
+    # the first pair by admission, then stay position (an admission without a
+    # stay first): an aggregate, so a patient with many pairs is combined
+    # inside each task before the shuffle instead of sorted in one
+    first = F.struct(F.col("adm_ord"), F.col("stay_ord").isNotNull(), F.col("stay_ord"))
+    per_patient = (waits
                    .groupBy(SID).agg(
-                       F.max(F.when(F.col("_n") == 1, F.col("wait"))).alias("first_wait"),
+                       F.min_by(F.col("wait"), first).alias("first_wait"),
                        (F.count_distinct("wait")
                         + F.max(F.col("wait").isNull().cast("int"))).cast("long")
                        .alias("pair_count")))
