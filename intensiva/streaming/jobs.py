@@ -109,17 +109,18 @@ def maintain_keyed(spark: SparkSession, data_dir: str, name: str, feed: str, agg
     ``aggregate`` turns the feed stream into a ``groupBy(key)`` aggregation;
     Spark keeps its per-key state across micro-batches in the checkpoint,
     emits the keys each batch changed (update mode) with their complete
-    values, and the batch upserts them by ``key``.
+    values, and each batch records them; the table's current row per key
+    is the newest one (see :mod:`intensiva.streaming.tables`).
     """
     table, checkpoint = _paths(spark, data_dir, name, out_dir)
     stream = aggregate(read_feed(spark, data_dir, feed, max_files_per_trigger))
     schema = stream.schema
 
     def write_batch(updates: DataFrame, batch_id: int) -> None:
-        upsert(updates, table, key)
+        upsert(updates, table, key, batch_id)
 
     _run(stream.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
-    return read_keyed(spark, table, schema)
+    return read_keyed(spark, table, schema, key)
 
 
 def maintain_per_patient(spark: SparkSession, data_dir: str, name: str, feed: str,

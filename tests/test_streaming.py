@@ -86,3 +86,26 @@ def test_lateness_counts_late_rows_in_any_batch_order(spark, tiny_dir):
     assert pc.sum(pq.read_table(os.path.join(tiny_dir, "chartevents.parquet"),
                                 columns=["storetime"])["storetime"].is_valid()).as_py() == \
         sum(r["rows_stored"] for r in got.collect())
+
+
+def test_keyed_table_keeps_newest_row_per_key_across_compactions(spark):
+    from intensiva.streaming.tables import read_keyed, upsert
+    table = tempfile.mkdtemp(prefix="keyed-")
+    schema = "k long, v double, n long"
+    batches = [
+        [(1, 1.0, 1), (2, 2.0, 1)],
+        [(1, 1.5, 2), (None, 9.0, 1)],
+        [(3, 3.0, 1)],
+        [(2, None, 2), (None, 8.0, 2)],
+        [(1, 1.75, 3)],
+    ]
+    expected = {}
+    for batch_id, rows in enumerate(batches):
+        upsert(spark.createDataFrame(rows, schema), table, "k", batch_id, compact_every=2)
+        # a batch replayed after a failure writes the same rows again
+        if batch_id == 2:
+            upsert(spark.createDataFrame(rows, schema), table, "k", batch_id, compact_every=2)
+        expected.update({r[0]: r for r in rows})
+    got = read_keyed(spark, table, spark.createDataFrame([], schema).schema, "k").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(expected.values(), key=repr)
+    assert any(name.startswith("snapshot=") for name in os.listdir(table))
