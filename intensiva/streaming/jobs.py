@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,6 +53,11 @@ def _paths(spark, data_dir, name, out_dir):
 
 # ---------------------------------------------------------------- deduplicating ingest
 
+# Largest micro-batch, in key cells (rows times key columns), whose keys are
+# broadcast to probe the ingested history.
+BROADCAST_KEY_CELLS = 2_000_000
+
+
 def ingest_deduplicated(spark: SparkSession, data_dir: str, name: str, key: list[str],
                         out_dir: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
@@ -59,7 +65,9 @@ def ingest_deduplicated(spark: SparkSession, data_dir: str, name: str, key: list
 
     Within a micro-batch the delivery with the smallest ``row_ord`` wins;
     against earlier batches a left-anti join on the key drops replays (the
-    key columns compare NULL equal to NULL).
+    key columns compare NULL equal to NULL). A batch of at most
+    :data:`BROADCAST_KEY_CELLS` key values first narrows the history to its
+    own keys with a broadcast semi-join.
     """
     table, checkpoint = _paths(spark, data_dir, f"ingest_{name}", out_dir)
     schema = RAW_SCHEMAS[name]
@@ -69,9 +77,17 @@ def ingest_deduplicated(spark: SparkSession, data_dir: str, name: str, key: list
         first = Window.partitionBy(*key).orderBy("row_ord")
         fresh = (batch.select(*columns).withColumn("_n", F.row_number().over(first))
                  .where(F.col("_n") == 1).drop("_n"))
+        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         seen = read_appended(spark, table, schema, before=batch_id).select(*key)
+        if fresh.count() * len(key) <= BROADCAST_KEY_CELLS:
+            # a checked-small batch: broadcast its keys and find which of them
+            # were delivered before, so the history is scanned, not shuffled
+            probe = F.broadcast(fresh.select(*[F.col(k).alias(f"_b_{k}") for k in key]))
+            seen = seen.join(probe, [seen[k].eqNullSafe(probe[f"_b_{k}"]) for k in key],
+                             "left_semi")
         cond = [fresh[k].eqNullSafe(seen[k]) for k in key]
         append_batch(fresh.join(seen, cond, "left_anti"), table, batch_id)
+        fresh.unpersist()
 
     raw = spark.readStream.schema(schema)
     if max_files_per_trigger:

@@ -109,3 +109,25 @@ def test_keyed_table_keeps_newest_row_per_key_across_compactions(spark):
     got = read_keyed(spark, table, spark.createDataFrame([], schema).schema, "k").collect()
     assert sorted(map(tuple, got), key=repr) == sorted(expected.values(), key=repr)
     assert any(name.startswith("snapshot=") for name in os.listdir(table))
+
+
+def test_ingest_drops_replays_across_a_restart(spark, tiny_dir):
+    import pyarrow as pa
+    feed_dir = tempfile.mkdtemp(prefix="feeds-")
+    out = tempfile.mkdtemp(prefix="streams-")
+    labs = pq.read_table(os.path.join(tiny_dir, "labevents.parquet")).sort_by("row_ord")
+    n = labs.num_rows
+    top = pc.max(labs["row_ord"]).as_py()
+    # made-up replays: the first rows delivered again later with new positions
+    replay = labs.slice(0, 5)
+    replay = replay.set_column(replay.schema.get_field_index("row_ord"), "row_ord",
+                               pa.array([top + 1 + i for i in range(5)], pa.int64()))
+    os.makedirs(os.path.join(feed_dir, "labevents"))
+    pq.write_table(labs.slice(0, n // 2), os.path.join(feed_dir, "labevents", "part-0.parquet"))
+    jobs.stream_ingest_labevents(spark, feed_dir, out)
+    pq.write_table(pa.concat_tables([labs.slice(n // 2), replay]),
+                   os.path.join(feed_dir, "labevents", "part-1.parquet"))
+    got = jobs.stream_ingest_labevents(spark, feed_dir, out)
+    first = labs.to_pandas().sort_values("row_ord").drop_duplicates("labevent_id")
+    assert got.count() == len(first)
+    assert sorted(r[0] for r in got.select("row_ord").collect()) == sorted(first["row_ord"])
