@@ -131,3 +131,22 @@ def test_ingest_drops_replays_across_a_restart(spark, tiny_dir):
     first = labs.to_pandas().sort_values("row_ord").drop_duplicates("labevent_id")
     assert got.count() == len(first)
     assert sorted(r[0] for r in got.select("row_ord").collect()) == sorted(first["row_ord"])
+
+
+def test_icu_deaths_stream_matches_batch_in_any_arrival_order(spark, sample_dir):
+    from intensiva.operators import cohorts
+    feed_dir = tempfile.mkdtemp(prefix="feeds-")
+    out = tempfile.mkdtemp(prefix="streams-")
+    # stays arrive before their admissions for the first half of the feed
+    _write_part(sample_dir, feed_dir, "icustays", 0, 2)
+    _write_part(sample_dir, feed_dir, "admissions", 1, 2)
+    jobs.stream_icu_deaths(spark, feed_dir, out)
+    _write_part(sample_dir, feed_dir, "icustays", 1, 2)
+    _write_part(sample_dir, feed_dir, "admissions", 0, 2)
+    got = jobs.stream_icu_deaths(spark, feed_dir, out)
+    t = clinical_tables(spark, sample_dir)
+    want = cohorts.icu_deaths(t.admissions, t.icustays)
+    ids = [r[0] for r in got.collect()]
+    assert len(ids) == len(set(ids))
+    assert len(ids) > 1
+    assert sorted(ids) == sorted(r[0] for r in want.collect())
