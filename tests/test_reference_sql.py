@@ -7,6 +7,8 @@ import pytest
 from intensiva.operators import (
     cohorts_sql, diagnoses_sql, features_sql, quality_sql, summaries_sql, treatments_sql)
 from intensiva.plans import clinical
+from intensiva.streaming import jobs as streams
+from intensiva.streaming import jobs_sql as streams_sql
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -49,6 +51,10 @@ CASES = [
     (clinical.referential_integrity_report, quality_sql.REFERENTIAL_INTEGRITY_REPORT_SQL),
     (clinical.death_record_conflicts, quality_sql.DEATH_RECORD_CONFLICTS_SQL),
     (clinical.feed_lateness_by_hour, quality_sql.FEED_LATENESS_BY_HOUR_SQL),
+    (streams.stream_lab_statistics, streams_sql.STREAM_LAB_STATISTICS_SQL),
+    (streams.stream_feed_lateness_by_hour, streams_sql.STREAM_FEED_LATENESS_BY_HOUR_SQL),
+    (streams.stream_icu_deaths, streams_sql.STREAM_ICU_DEATHS_SQL),
+    (streams.stream_ingest_labevents, streams_sql.STREAM_INGEST_LABEVENTS_SQL),
 ]
 
 
