@@ -55,6 +55,9 @@ CASES = [
     (streams.stream_feed_lateness_by_hour, streams_sql.STREAM_FEED_LATENESS_BY_HOUR_SQL),
     (streams.stream_icu_deaths, streams_sql.STREAM_ICU_DEATHS_SQL),
     (streams.stream_ingest_labevents, streams_sql.STREAM_INGEST_LABEVENTS_SQL),
+    (streams.stream_ingest_chartevents, streams_sql.STREAM_INGEST_CHARTEVENTS_SQL),
+    (streams.stream_first_labs, streams_sql.STREAM_FIRST_LABS_SQL),
+    (streams.stream_first_vitals, streams_sql.STREAM_FIRST_VITALS_SQL),
 ]
 
 
