@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB) for the data-quality reports, over the raw tables."""
 
+from intensiva.sources.schemas import RAW_SCHEMAS
 from intensiva.sources.typed_sql import (
     TYPED_TABLES_CTE, parse_date_sql, parse_datetime_sql)
 
@@ -87,3 +88,27 @@ SELECT date_trunc('hour', storetime) AS hour_start, count(*) AS rows_stored,
   max((epoch_us(storetime) - epoch_us(charttime)) / 3600000000.0) AS max_delay_hours
 FROM chartevents WHERE storetime IS NOT NULL GROUP BY 1
 """
+
+
+def _feed_counts_sql(table: str, columns: list[str], event_time: str) -> str:
+    others = ", ".join(c for c in columns if c != "row_ord")
+    return f"""
+SELECT '{table}' AS table_name, count(*) AS rows_read,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT {others} FROM {table})) AS replays,
+  count(*) FILTER (WHERE t < prior_max) AS late_rows
+FROM (SELECT {event_time} AS t,
+        max({event_time}) OVER (ORDER BY row_ord
+          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+      FROM {table})"""
+
+
+FEED_REPLAY_COUNTS_SQL = " UNION ALL ".join([
+    _feed_counts_sql("admissions", [f.name for f in RAW_SCHEMAS["admissions"].fields],
+                     parse_datetime_sql("admittime")),
+    _feed_counts_sql("icustays", [f.name for f in RAW_SCHEMAS["icustays"].fields],
+                     parse_datetime_sql("intime")),
+    _feed_counts_sql("labevents", [f.name for f in RAW_SCHEMAS["labevents"].fields],
+                     "storetime"),
+    _feed_counts_sql("chartevents", [f.name for f in RAW_SCHEMAS["chartevents"].fields],
+                     "storetime"),
+])

@@ -89,3 +89,18 @@ JOIN (SELECT first_careunit, count(DISTINCT subject_id) AS patients
 LEFT JOIN (SELECT first_careunit, count(*) AS n FROM died GROUP BY first_careunit) d
   USING (first_careunit)
 """
+
+ICU_LOS_DENSITY_SQL = TYPED_TABLES_CTE + f""",
+v AS (SELECT {days_sql('intime', 'outtime')} AS x FROM stays
+      WHERE {days_sql('intime', 'outtime')} IS NOT NULL),
+s AS (SELECT count(*) AS n, min(x) AS lo, max(x) AS hi,
+             stddev_samp(x) * pow(count(*), -0.2) AS h FROM v),
+p AS (SELECT * FROM s WHERE n >= 2 AND h > 0 AND hi > lo),
+g AS (SELECT range AS point FROM range(200))
+SELECT CAST(g.point AS INTEGER) AS point, p.lo + g.point * (p.hi - p.lo) / 199 AS x,
+  (p.n * (p.hi - p.lo) / 30) / (p.n * p.h)
+    * sum(exp(-0.5 * pow((p.lo + g.point * (p.hi - p.lo) / 199 - v.x) / p.h, 2)))
+    / sqrt(2 * pi()) AS y
+FROM g CROSS JOIN p CROSS JOIN v
+GROUP BY g.point, p.lo, p.hi, p.n, p.h
+"""

@@ -46,11 +46,13 @@ CASES = [
     (clinical.mortality_breakdown, summaries_sql.MORTALITY_BREAKDOWN_SQL),
     (clinical.overall_survival, summaries_sql.OVERALL_SURVIVAL_SQL),
     (clinical.icu_los_histogram, summaries_sql.ICU_LOS_HISTOGRAM_SQL),
+    (clinical.icu_los_density, summaries_sql.ICU_LOS_DENSITY_SQL),
     (clinical.ingest_clinical_tables, quality_sql.INGEST_CLINICAL_TABLES_SQL),
     (clinical.quarantine_bad_times, quality_sql.QUARANTINE_BAD_TIMES_SQL),
     (clinical.referential_integrity_report, quality_sql.REFERENTIAL_INTEGRITY_REPORT_SQL),
     (clinical.death_record_conflicts, quality_sql.DEATH_RECORD_CONFLICTS_SQL),
     (clinical.feed_lateness_by_hour, quality_sql.FEED_LATENESS_BY_HOUR_SQL),
+    (clinical.feed_replay_counts, quality_sql.FEED_REPLAY_COUNTS_SQL),
     (streams.stream_lab_statistics, streams_sql.STREAM_LAB_STATISTICS_SQL),
     (streams.stream_feed_lateness_by_hour, streams_sql.STREAM_FEED_LATENESS_BY_HOUR_SQL),
     (streams.stream_icu_deaths, streams_sql.STREAM_ICU_DEATHS_SQL),
