@@ -47,3 +47,19 @@ RRT_MORTALITY_SQL = _comparison(
         SELECT subject_id FROM procedureevents WHERE {_RRT}) AS INTEGER) AS exposed
     FROM (SELECT DISTINCT subject_id FROM adm)""",
     "Com TSR", "Sem TSR", empty="0.0")
+
+TREATMENT_TARGET_RATES_SQL = TYPED_TABLES_CTE + f""",
+flags AS ({TREATMENT_FLAGS_SQL}),
+joined AS (
+  SELECT f.*, CAST(l.morte_na_uti + l.morte_hospitalar + l.morte_1ano > 0 AS INTEGER) AS target
+  FROM flags f JOIN labels l USING (subject_id)),
+cells AS (
+  SELECT t.treatment, v.flag FROM (VALUES ('ventilacao'), ('vasopressor'), ('TSR')) t(treatment)
+  CROSS JOIN (VALUES (0), (1)) v(flag))
+SELECT c.treatment, CAST(c.flag AS INTEGER) AS flag,
+  count(j.subject_id) AS patients, coalesce(sum(j.target), 0) AS deaths,
+  coalesce(100.0 * sum(j.target) / nullif(count(j.subject_id), 0), 0.0) AS target_pct
+FROM cells c LEFT JOIN joined j ON c.flag = CASE c.treatment
+    WHEN 'ventilacao' THEN j.ventilacao WHEN 'vasopressor' THEN j.vasopressor ELSE j.TSR END
+GROUP BY c.treatment, c.flag
+"""

@@ -34,6 +34,7 @@ CASES = [
     (clinical.vasopressor_mortality, treatments_sql.VASOPRESSOR_MORTALITY_SQL),
     (clinical.ventilation_mortality, treatments_sql.VENTILATION_MORTALITY_SQL),
     (clinical.rrt_mortality, treatments_sql.RRT_MORTALITY_SQL),
+    (clinical.treatment_target_rates, treatments_sql.TREATMENT_TARGET_RATES_SQL),
     (clinical.diagnosis_title_categories, diagnoses_sql.DIAGNOSIS_TITLE_CATEGORIES_SQL),
     (clinical.diagnosis_categories, diagnoses_sql.DIAGNOSIS_CATEGORIES_SQL),
     (clinical.diagnosis_category_mortality, diagnoses_sql.DIAGNOSIS_CATEGORY_MORTALITY_SQL),
