@@ -88,3 +88,26 @@ SELECT subject_id, itemid, arg_min(valuenum, row_ord) AS valuenum, min(row_ord)
 FROM labevents WHERE itemid IS NOT NULL AND valuenum IS NOT NULL
 GROUP BY subject_id, itemid
 """
+
+# the five filled columns' medians: each patient's value repeated by its
+# weight (its number of distinct admission-to-ICU waits, at least 1)
+_FILLED = ["heart_rate", "respiratory_rate", "lactate", "creatinine", "bilirubin_total"]
+
+FEATURE_FILL_MEDIANS_SQL = f"""
+WITH tt AS ({TIME_TO_ICU_SQL}),
+fv AS ({FIRST_VITALS_SQL}),
+fl AS ({FIRST_LABS_SQL}),
+base AS (
+  SELECT p.subject_id, greatest(coalesce(tt.pair_count, 1), 1) AS w,
+         fv.heart_rate, fv.respiratory_rate, fl.lactate, fl.creatinine, fl.bilirubin_total
+  FROM patients p LEFT JOIN tt USING (subject_id) LEFT JOIN fv USING (subject_id)
+  LEFT JOIN fl USING (subject_id)),
+long AS ({" UNION ALL ".join(f"SELECT '{c}' AS feature, CAST({c} AS DOUBLE) AS value, w FROM base"
+                             for c in _FILLED)}),
+med AS (
+  SELECT l.feature, median(l.value) AS median
+  FROM long l, range(l.w) r WHERE l.value IS NOT NULL GROUP BY l.feature)
+SELECT c.feature, m.median, c.non_null
+FROM (SELECT feature, count(value) AS non_null FROM long GROUP BY feature) c
+LEFT JOIN med m USING (feature)
+"""
