@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB) for the per-patient feature jobs, over the raw tables."""
 
+from intensiva.operators.treatments_sql import TREATMENT_FLAGS_SQL
 from intensiva.sources.typed_sql import TYPED_TABLES_CTE, days_sql
 
 UTILIZATION_FEATURES_SQL = TYPED_TABLES_CTE + f"""
@@ -111,3 +112,45 @@ SELECT c.feature, m.median, c.non_null
 FROM (SELECT feature, count(value) AS non_null FROM long GROUP BY feature) c
 LEFT JOIN med m USING (feature)
 """
+
+# the filled 25-column feature table, one row per patient row
+FEATURE_TABLE_SQL = TYPED_TABLES_CTE + f""",
+u AS ({UTILIZATION_FEATURES_SQL}),
+tt AS ({TIME_TO_ICU_SQL}),
+ls AS ({LAB_STATISTICS_SQL}),
+fv AS ({FIRST_VITALS_SQL}),
+fl AS ({FIRST_LABS_SQL}),
+tf AS ({TREATMENT_FLAGS_SQL}),
+fm AS ({FEATURE_FILL_MEDIANS_SQL}),
+wm AS (
+  SELECT median(wait) AS med FROM (
+    SELECT DISTINCT a.subject_id, {days_sql('a.admittime', 's.intime')} AS wait
+    FROM adm a LEFT JOIN stays s ON a.subject_id = s.subject_id AND a.hadm_id = s.hadm_id)
+  WHERE wait IS NOT NULL),
+m AS (SELECT {", ".join(f"max(median) FILTER (WHERE feature = '{c}') AS m_{c}" for c in _FILLED)}
+      FROM fm)
+SELECT p.subject_id,
+  CAST(CASE p.gender WHEN 'M' THEN 1 WHEN 'F' THEN 0 END AS INTEGER) AS gender,
+  p.anchor_age,
+  CAST(l.morte_na_uti + l.morte_hospitalar + l.morte_1ano > 0 AS INTEGER) AS target,
+  u.num_admissoes_uti, u.total_icu_los, u.num_diagnosticos,
+  coalesce(tt.tempo_antes_uti, (SELECT med FROM wm)) AS tempo_antes_uti,
+  ls.variancia_exames_lab, ls.dif_exames, u.num_procedimentos,
+  tf.ventilacao, tf.vasopressor, tf.TSR, u.duracao_internacao, u.num_admissoes_hospital,
+  ls.num_exames_lab,
+  CAST(u.num_diagnosticos AS DOUBLE) / (u.num_admissoes_hospital + 1)
+    AS razao_diagnosticos_admissoes,
+  CASE WHEN u.duracao_internacao + 1 <> 0 THEN u.total_icu_los / (u.duracao_internacao + 1) END
+    AS razao_uti_hosp,
+  CASE WHEN ls.dif_exames > -1 THEN ln(1 + ls.dif_exames) END AS log_dif_exames,
+  {", ".join(f"coalesce(CAST(src.{c} AS DOUBLE), m.m_{c}) AS {c}".replace("src.", "fv." if c in ("heart_rate", "respiratory_rate") else "fl.") for c in _FILLED)}
+FROM patients p
+LEFT JOIN labels l ON l.subject_id = p.subject_id
+LEFT JOIN u ON u.subject_id = p.subject_id
+LEFT JOIN tt ON tt.subject_id = p.subject_id
+LEFT JOIN ls ON ls.subject_id = p.subject_id
+LEFT JOIN tf ON tf.subject_id = p.subject_id
+LEFT JOIN fv ON fv.subject_id = p.subject_id
+LEFT JOIN fl ON fl.subject_id = p.subject_id
+CROSS JOIN m
+"""
