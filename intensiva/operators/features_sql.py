@@ -113,8 +113,19 @@ FROM (SELECT feature, count(value) AS non_null FROM long GROUP BY feature) c
 LEFT JOIN med m USING (feature)
 """
 
-# the filled 25-column feature table, one row per patient row
-FEATURE_TABLE_SQL = TYPED_TABLES_CTE + f""",
+def _feature_table_sql(filled: bool) -> str:
+    """The 25-column feature table, one row per patient row: with the five
+    median fills, or without them and with each patient's pair weight."""
+    if filled:
+        last = ", ".join(
+            f"coalesce(CAST({'fv' if c in ('heart_rate', 'respiratory_rate') else 'fl'}.{c}"
+            f" AS DOUBLE), m.m_{c}) AS {c}" for c in _FILLED)
+    else:
+        last = ", ".join(
+            f"CAST({'fv' if c in ('heart_rate', 'respiratory_rate') else 'fl'}.{c} AS DOUBLE)"
+            f" AS {c}" for c in _FILLED)
+        last += ", CAST(greatest(coalesce(tt.pair_count, 1), 1) AS BIGINT) AS pair_weight"
+    return TYPED_TABLES_CTE + f""",
 u AS ({UTILIZATION_FEATURES_SQL}),
 tt AS ({TIME_TO_ICU_SQL}),
 ls AS ({LAB_STATISTICS_SQL}),
@@ -143,7 +154,7 @@ SELECT p.subject_id,
   CASE WHEN u.duracao_internacao + 1 <> 0 THEN u.total_icu_los / (u.duracao_internacao + 1) END
     AS razao_uti_hosp,
   CASE WHEN ls.dif_exames > -1 THEN ln(1 + ls.dif_exames) END AS log_dif_exames,
-  {", ".join(f"coalesce(CAST(src.{c} AS DOUBLE), m.m_{c}) AS {c}".replace("src.", "fv." if c in ("heart_rate", "respiratory_rate") else "fl.") for c in _FILLED)}
+  {last}
 FROM patients p
 LEFT JOIN labels l ON l.subject_id = p.subject_id
 LEFT JOIN u ON u.subject_id = p.subject_id
@@ -154,3 +165,8 @@ LEFT JOIN fv ON fv.subject_id = p.subject_id
 LEFT JOIN fl ON fl.subject_id = p.subject_id
 CROSS JOIN m
 """
+
+
+FEATURE_TABLE_SQL = _feature_table_sql(True)
+
+FEATURE_TABLE_UNFILLED_SQL = _feature_table_sql(False)

@@ -32,6 +32,7 @@ CASES = [
     (clinical.first_value_per_patient_item, features_sql.FIRST_VALUE_PER_PATIENT_ITEM_SQL),
     (clinical.feature_fill_medians, features_sql.FEATURE_FILL_MEDIANS_SQL),
     (clinical.build_feature_table, features_sql.FEATURE_TABLE_SQL),
+    (clinical.feature_table_unfilled, features_sql.FEATURE_TABLE_UNFILLED_SQL),
     (clinical.treatment_flags, treatments_sql.TREATMENT_FLAGS_SQL),
     (clinical.vasopressor_mortality, treatments_sql.VASOPRESSOR_MORTALITY_SQL),
     (clinical.ventilation_mortality, treatments_sql.VENTILATION_MORTALITY_SQL),
