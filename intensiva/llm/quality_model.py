@@ -82,3 +82,9 @@ def score_quality(docs: DataFrame, model: PipelineModel | None, id_col: str = "d
         scored = model.transform(text_features(docs, id_col, text_col)).select(
             "id", vector_to_array("probability")[1].alias("score"))
     return scored.select(F.col("id").alias(id_col), "score", (F.col("score") >= accept).cast("int").alias("predicted"))
+
+
+def keep_accepted(docs: DataFrame, model: PipelineModel | None, text_col: str = "text", accept: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` that the model does not reject, with all their columns."""
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_col).alias("text"))
+    return score_quality(whole, model, "row", "text", accept).where("predicted = 1").select("row.*")

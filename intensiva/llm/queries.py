@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intensiva.llm import byte_bpe, exact_dedup, language_mixture, packing, quality_model, sharding
+from intensiva.llm import (
+    byte_bpe, embedding_dedup, exact_dedup, language_mixture, near_dedup, packing, passages,
+    quality_model, secret_scan, sharding)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,3 +66,24 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality_model.fit_quality_model(docs, _table(spark, data_dir, "labels").where(_fold(5) != 0))
     scored = quality_model.score_quality(docs, model)
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with the number of its near-duplicates and their component."""
+    return embedding_dedup.near_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its component of near-duplicate texts."""
+    return near_dedup.near_groups(_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passages of all documents that an earlier document has already, with their places."""
+    return passages.repeated_spans(_table(spark, data_dir, "documents"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in all documents; values show their first four characters only."""
+    found = secret_scan.scan(_table(spark, data_dir, "documents"))
+    return found.withColumn("value", F.rpad(F.left("value", F.lit(4)), F.col("length"), F.lit("*")))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 from pyspark.sql.pandas.types import to_arrow_type
@@ -36,3 +37,42 @@ def map_texts(docs: DataFrame, id_col: str, text_col: str, columns: dict[str, Da
     for name, kind in columns.items():
         schema = schema.add(name, kind)
     return docs.select(F.col(id_col), F.col(text_col).cast("string").alias("_text")).mapInArrow(run, schema)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str = "key") -> Iterator[pa.Table]:
+    """The rows of ``batches``, which come with equal keys side by side, so that no key is split."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(key).to_numpy()
+        if held and held[-1].column(key)[-1].as_py() != keys[0]:
+            yield pa.Table.from_batches(held)
+            held = []
+        others = np.flatnonzero(keys != keys[-1])
+        cut = int(others[-1]) + 1 if len(others) else 0
+        if cut:
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def pair_blocks(rows: DataFrame, group: str, blocks: Column, spread: str) -> DataFrame:
+    """``rows`` with a ``key`` such that any two rows of a group meet under one key.
+
+    A group of one block has one key. A larger one is dealt into ``blocks``
+    parts by the hash of ``spread``, with a key for each pair of parts, so that
+    no task has to hold more than two parts.
+    """
+    part = F.pmod(F.xxhash64(spread), F.col("_blocks"))
+    return (rows.withColumn("_blocks", F.greatest(F.ceil(blocks), F.lit(1)))
+            .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
+            .withColumn("key", F.xxhash64(group, F.least(part, "_other"), F.greatest(part, "_other")))
+            .drop("_blocks", "_other"))
+
+
+def side_by_side(rows: DataFrame) -> DataFrame:
+    """``rows`` with equal values of ``key`` in one partition and next to each other."""
+    return rows.repartition("key").sortWithinPartitions("key")
