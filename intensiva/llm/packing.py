@@ -38,10 +38,26 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.remembered = remembered
         self.words: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
 
     def _learn(self, words: list[str]) -> None:
-        for at in range(0, len(words), 10_000):
-            part = words[at:at + 10_000]
+        """Remembers the ids of ``words``; those of letters only are encoded as one text and split at word ends."""
+        plain = [word for word in words if word.isalpha()]
+        others = [word for word in words if not word.isalpha()]
+        for at in range(0, len(plain), 5000):
+            part = plain[at:at + 5000]
+            made = self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0]
+            ids = np.array(made.ids, "<u4")
+            ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+            if len(ends) == len(part):
+                raw = ids.tobytes()
+                self.words.update(zip(part, map(raw.__getitem__, map(slice, [0, *ends], ends))))
+            else:
+                others += part
+        for at in range(0, len(others), 5000):
+            part = others[at:at + 5000]
             for word, made in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self.words[word] = np.array(made.ids, "<u4").tobytes()
 
