@@ -1,138 +1,48 @@
 """Exact, optionally weighted medians that never merge a whole group in one task.
 
-``F.median`` / ``F.percentile`` keep every distinct value of a group in one
-aggregation buffer, so a global median of a per-patient column at scale
-lands in a single task. Here each middle rank is found by selection:
-
-1. Duplicates are pre-aggregated map-side into (key, value, weight).
-2. While a key's candidate bracket still holds more than ``final_limit``
-   distinct values, an equal-width histogram of ``buckets`` bins over the
-   bracket is aggregated (partial aggregation, a few thousand rows reach
-   the driver) and the bracket shrinks to the bin that holds the rank.
-3. The remaining bounded bracket is ranked with a window per key; when no
-   bracket needed narrowing, one bounded ``percentile`` buffer per key
-   gives the same middle values directly.
-
-Only bin counts and per-key totals ever reach the driver.
+``F.median`` and ``F.percentile`` keep every distinct value of a group in one
+aggregation buffer, so the median of a column at scale lands in a single task.
+Here ranks are found over ranges of sorted values instead.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Per-key totals and bin counts reach the driver, so keys are few: columns or
-# features, never entities such as patients.
-MAX_KEYS = 10_000
+from intensiva.session import work_root
 
 
-def exact_median(values: DataFrame, key: str | None, value: str, weight: str | None = None,
-                 final_limit: int = 1_000_000, buckets: int = 4096) -> DataFrame:
+def exact_median(values: DataFrame, key: str | None, value: str, weight: str | None = None) -> DataFrame:
     """Median of ``value`` per ``key`` (or overall when ``key`` is None).
 
     Each non-null value counts ``weight`` times (once without a weight). An
     even multiset size averages the two middle values. Returns columns
     ``key`` (when given), ``median`` DOUBLE and ``n`` BIGINT, the multiset
     size; keys without any non-null value are absent.
+
+    Equal values are summed first. Ranges of (key, value) are then dealt to the
+    partitions, so that a key with many values is spread over several. The sums
+    of the ranges give each one its first rank, and running sums inside the
+    ranges find the two middle ranks.
     """
-    spark = values.sparkSession
-    key_col = key or "_all"
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    source = values.select(
-        (F.col(key) if key else F.lit(0)).alias(key_col),
-        F.col(value).cast("double").alias("v"), w.alias("w"))
-    base = (source.where(F.col("v").isNotNull() & (F.col("w") > 0))
-            .groupBy(key_col, "v").agg(F.sum("w").alias("w")))
-    base = base.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        key_type = base.schema[key_col].dataType
-        stats = base.groupBy(key_col).agg(
-            F.sum("w").alias("n"), F.count(F.lit(1)).alias("d"),
-            F.min("v").alias("lo"), F.max("v").alias("hi")).limit(MAX_KEYS + 1).collect()
-        if len(stats) > MAX_KEYS:
-            raise ValueError(f"exact_median serves at most {MAX_KEYS} keys (columns or "
-                             "features); use a grouped percentile for per-entity medians")
-        # one target per (key, which): which 0 is the lower middle rank, 1 the upper
-        states = []
-        for r in stats:
-            n = int(r["n"])
-            for which, k in ((0, (n + 1) // 2), (1, n // 2 + 1)):
-                states.append({"key": r[key_col], "which": which, "k": k, "lo": r["lo"],
-                               "hi": r["hi"], "below": 0, "d": int(r["d"]), "n": n})
-        state_schema = T.StructType([
-            T.StructField(key_col, key_type), T.StructField("which", T.IntegerType()),
-            T.StructField("k", T.LongType()), T.StructField("lo", T.DoubleType()),
-            T.StructField("hi", T.DoubleType()), T.StructField("below", T.LongType())])
-
-        def state_frame(rows):
-            return spark.createDataFrame(
-                [(s["key"], s["which"], s["k"], s["lo"], s["hi"], s["below"]) for s in rows],
-                state_schema)
-
-        def candidates(rows):
-            # the state frame holds two rows per key: a proven-small broadcast side
-            st = F.broadcast(state_frame(rows))
-            return (base.join(st, key_col)
-                    .where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))))
-
-        for _ in range(64):
-            wide = [s for s in states if s["d"] > final_limit and s["lo"] < s["hi"]]
-            if not wide:
-                break
-            span = F.col("hi") - F.col("lo")
-            binned = candidates(wide).withColumn(
-                "bin", F.least(F.greatest(
-                    F.floor((F.col("v") - F.col("lo")) / span * buckets), F.lit(0)),
-                    F.lit(buckets - 1)).cast("int"))
-            bins = binned.groupBy(key_col, "which", "bin").agg(
-                F.sum("w").alias("bw"), F.count(F.lit(1)).alias("bd"),
-                F.min("v").alias("bmin"), F.max("v").alias("bmax")).collect()
-            by_target: dict = {}
-            for b in bins:
-                by_target.setdefault((b[key_col], b["which"]), []).append(b)
-            for s in wide:
-                acc = s["below"]
-                for b in sorted(by_target[(s["key"], s["which"])], key=lambda r: r["bin"]):
-                    if acc + b["bw"] >= s["k"]:
-                        s.update(lo=b["bmin"], hi=b["bmax"], below=acc, d=int(b["bd"]))
-                        break
-                    acc += b["bw"]
-
-        if not states:
-            empty = T.StructType(([T.StructField(key, key_type)] if key else []) + [
-                T.StructField("median", T.DoubleType()), T.StructField("n", T.LongType())])
-            return spark.createDataFrame([], empty)
-
-        sizes = spark.createDataFrame(
-            sorted({(s["key"], s["n"]) for s in states}, key=lambda t: str(t[0])),
-            T.StructType([T.StructField(key_col, key_type), T.StructField("n", T.LongType())]))
-        if all(s["below"] == 0 and s["d"] <= final_limit for s in states):
-            # no bracket was narrowed: every key holds at most final_limit
-            # distinct values, so one bounded percentile buffer per key suffices
-            result = (base.groupBy(key_col)
-                      .agg(F.percentile("v", 0.5, F.col("w")).alias("median"))
-                      .join(F.broadcast(sizes), key_col))
-        else:
-            ranked = candidates(states).withColumn(
-                "cum", F.col("below") + F.sum("w").over(
-                    Window.partitionBy(key_col, "which").orderBy("v")
-                    .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-            picked = (ranked.where(F.col("cum") >= F.col("k"))
-                      .groupBy(key_col, "which").agg(F.min("v").alias("v")))
-            result = (picked.groupBy(key_col).agg(
-                ((F.max(F.when(F.col("which") == 0, F.col("v")))
-                  + F.max(F.when(F.col("which") == 1, F.col("v")))) / 2).alias("median"))
-                .join(F.broadcast(sizes), key_col))
-        out = result.select(*( [F.col(key_col).alias(key)] if key else []), "median", "n")
-        return _materialize(out)
-    finally:
-        base.unpersist()
-
-
-def _materialize(df: DataFrame) -> DataFrame:
-    """Turn a small per-key result into a literal frame so that the cached
-    input can be released; the result holds one row per key."""
-    rows = df.collect()
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    counted = (values.select((F.col(key) if key else F.lit(0)).alias("k"), F.col(value).cast("double").alias("v"),
+                             w.alias("w"))
+               .where(F.col("v").isNotNull() & (F.col("w") > 0))
+               .groupBy("k", "v").agg(F.sum("w").alias("w")))
+    work_root(values.sparkSession)
+    dealt = counted.repartitionByRange("k", "v").select("*", F.spark_partition_id().alias("part")).checkpoint()
+    ranges = Window.partitionBy("k").orderBy("part")
+    starts = (dealt.groupBy("k", "part").agg(F.sum("w").alias("held"))
+              .select(F.col("k").alias("_k"), F.col("part").alias("_part"),
+                      (F.sum("held").over(ranges) - F.col("held")).alias("before"),
+                      F.sum("held").over(Window.partitionBy("k")).alias("n")))
+    inside = Window.partitionBy("k", "part").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    last = F.col("before") + F.sum("w").over(inside)
+    ranked = (dealt.join(starts, F.col("k").eqNullSafe(F.col("_k")) & (F.col("part") == F.col("_part")))
+              .select("k", "v", "w", "n", last.alias("last")))
+    middle = ranked.where((F.col("last") >= F.floor((F.col("n") + 1) / 2))
+                          & (F.col("last") - F.col("w") < F.floor(F.col("n") / 2) + 1))
+    return (middle.groupBy("k").agg(((F.min("v") + F.max("v")) / 2).alias("median"), F.max("n").alias("n"))
+            .select(*([F.col("k").alias(key)] if key else []), "median", "n"))

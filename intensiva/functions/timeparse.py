@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 _MICROS_PER_DAY = 86_400_000_000.0
 _MICROS_PER_HOUR = 3_600_000_000.0
@@ -59,14 +59,22 @@ def parse_time_text(c: Column | str, form: str) -> Column:
     raise ValueError(f"unknown time text form {form!r}")
 
 
+def _elapsed_micros(start: Column | str, end: Column | str) -> Column:
+    """Microseconds between two wall-clock times, whatever the session time zone."""
+    elapsed = _col(end).cast("timestamp_ntz") - _col(start).cast("timestamp_ntz")
+    parts = (("DAY", 86_400_000_000), ("HOUR", 3_600_000_000), ("MINUTE", 60_000_000), ("SECOND", 1_000_000))
+    return sum((F.extract(F.lit(unit), elapsed) * F.lit(micros).cast("long") for unit, micros in parts),
+               F.lit(0)).cast("long")
+
+
 def fractional_days(start: Column | str, end: Column | str) -> Column:
     """Signed days from ``start`` to ``end``, exact to the microsecond."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(_MICROS_PER_DAY)
+    return _elapsed_micros(start, end) / F.lit(_MICROS_PER_DAY)
 
 
 def fractional_hours(start: Column | str, end: Column | str) -> Column:
     """Signed hours from ``start`` to ``end``, exact to the microsecond."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(_MICROS_PER_HOUR)
+    return _elapsed_micros(start, end) / F.lit(_MICROS_PER_HOUR)
 
 
 def whole_days(start: Column | str, end: Column | str) -> Column:

@@ -263,6 +263,8 @@ def _newton_solve(rows: DataFrame, dim: int, c_penalty: float, max_iter: int = 5
         beta = beta - step
         if np.max(np.abs(step)) <= tol * max(1.0, float(np.max(np.abs(beta)))):
             break
+    else:
+        raise RuntimeError(f"the fit did not converge in {max_iter} steps")
     return [float(b) for b in beta]
 
 
@@ -296,7 +298,7 @@ def fit_model(train: DataFrame, features: list[str], c_penalty: float = C_PENALT
         rows = scaled.select(
             F.array(*[F.col(c) for c in z_cols], F.col("_bias")).alias("_x"),
             F.col(LABEL).cast("double").alias("_y"), F.col("weight").alias("_s")).cache()
-        coefs = _newton_solve(rows, len(z_cols) + 1, c_penalty)
+        coefs = _newton_solve(rows, len(z_cols) + 1, c_penalty, max_iter)
         rows.unpersist()
         weights_by_name = dict(zip(prep.features, coefs[:-1]))
         scorer = SQLTransformer(statement=_scoring_sql(prep, weights_by_name, coefs[-1]))

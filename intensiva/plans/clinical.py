@@ -281,7 +281,10 @@ def ingest_clinical_tables(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def quarantine_bad_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quarantine_bad_times(_t(spark, data_dir))
+    """The unparsable time texts of all tables, written beside the typed tables."""
+    folder = work_path(spark, data_dir, "typed", "_quarantine")
+    write_version(quality.quarantine_bad_times(_t(spark, data_dir)), folder)
+    return read_latest(spark, folder)
 
 
 def referential_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from intensiva.operators.features import MODEL_FEATURES
 from intensiva.plans.clinical import build_feature_table
 from intensiva.session import work_path, work_root
 from intensiva.sources.versioned import (
-    latest_version, mark_committed, new_version_path, read_latest, write_version)
+    file_stamps, latest_version, mark_committed, new_version_path, read_latest, write_version)
 
 
 @dataclass
@@ -38,17 +38,6 @@ class Training:
 _FITS: dict[tuple, Training] = {}
 
 
-def _fingerprint(data_dir: str) -> tuple:
-    if not os.path.isdir(data_dir):
-        return (data_dir,)
-    stamp = []
-    for name in sorted(os.listdir(data_dir)):
-        full = os.path.join(data_dir, name)
-        st = os.stat(full)
-        stamp.append((name, st.st_mtime_ns, st.st_size))
-    return tuple(stamp)
-
-
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table as the model job reads it, checkpointed."""
     work_root(spark)
@@ -57,7 +46,7 @@ def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training(spark: SparkSession, data_dir: str) -> Training:
     """Split the feature table and fit the model on its training rows."""
-    key = (id(spark), os.path.abspath(data_dir), _fingerprint(data_dir))
+    key = (spark.sparkContext.applicationId, data_dir, file_stamps(spark, data_dir))
     if key in _FITS:
         return _FITS[key]
     table = feature_rows(spark, data_dir)
@@ -182,9 +171,9 @@ _CV_FITS: dict[tuple, list[FoldFit]] = {}
 def _fold_fits(spark: SparkSession, data_dir: str) -> list[FoldFit]:
     """The cross-validation fits of a source folder, kept for the session
     like the main fit, so scores and coefficients share them."""
-    key = (id(spark), os.path.abspath(data_dir), _fingerprint(data_dir))
+    key = (spark.sparkContext.applicationId, data_dir, file_stamps(spark, data_dir))
     if key not in _CV_FITS:
-        _CV_FITS[key] = cross_validation_fits(feature_rows(spark, data_dir))
+        _CV_FITS[key] = cross_validation_fits(training(spark, data_dir).table)
     return _CV_FITS[key]
 
 

@@ -61,5 +61,7 @@ def work_root(spark: SparkSession) -> str:
 
 def work_path(spark: SparkSession, source_dir: str, *parts: str) -> str:
     """A path below the work root, kept apart per source folder."""
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source_dir)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    tag = hashlib.sha1(system.makeQualified(path).toString().encode()).hexdigest()[:12]
     return os.path.join(work_root(spark), "intensiva", tag, *parts)

@@ -9,30 +9,44 @@ keep every other column, including the ``row_ord`` feed position.
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from intensiva.functions.timeparse import parse_time_text
 from intensiva.sources.schemas import RAW_SCHEMAS, TIME_TEXT_COLUMNS
+from intensiva.sources.versioned import path_exists
 
 
 class MissingInputError(ValueError):
     """A required table or column is absent from the input folder."""
 
 
-def _table_path(folder: str, name: str, fmt: str) -> str:
-    for candidate in (os.path.join(folder, f"{name}.{fmt}"), os.path.join(folder, name)):
-        if os.path.exists(candidate):
+def _table_path(spark: SparkSession, folder: str, name: str, fmt: str) -> str:
+    for candidate in (f"{folder}/{name}.{fmt}", f"{folder}/{name}"):
+        if path_exists(spark, candidate):
             return candidate
-    if "://" in folder:
-        return os.path.join(folder, f"{name}.{fmt}")
     raise MissingInputError(f"table {name!r} not found in {folder}")
 
 
+def _with_file_order(df: DataFrame) -> DataFrame:
+    """``df`` with ``row_ord`` in the order of its files and of the rows in them.
+
+    Each split of a file gets a number by its place; only one row per split is
+    ranked, and a split has fewer than 2^33 rows.
+    """
+    split = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start")]
+    rows = df.select("*", *split, F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("_row"))
+    numbers = df.select(*split).distinct().withColumn(
+        "_split", F.row_number().over(Window.orderBy("_file", "_start")).cast("long"))
+    return (rows.join(numbers, ["_file", "_start"])
+            .withColumn("row_ord", F.col("_split") * (1 << 33) + F.col("_row"))
+            .drop("_file", "_start", "_split", "_row"))
+
+
 def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one table as delivered, under its declared schema.
 
@@ -42,11 +56,13 @@ def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet")
     Floating NaN is treated as missing.
     """
     schema = RAW_SCHEMAS[name]
-    path = _table_path(folder, name, fmt)
+    path = _table_path(spark, folder, name, fmt)
     if fmt == "parquet":
         df = spark.read.parquet(path)
     elif fmt == "csv":
         df = spark.read.csv(path, header=True, inferSchema=False, escape='"')
+        if "row_ord" in schema.fieldNames() and "row_ord" not in df.columns:
+            df = _with_file_order(df)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     present = set(df.columns)

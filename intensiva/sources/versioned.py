@@ -1,6 +1,8 @@
 """Versioned table folders: replace a table as a whole without deleting anything.
 
-A table folder holds one sub-folder per write, named ``v=<time>-<id>``.
+A table folder holds one sub-folder per write, ``_versions/v=<time>-<id>``.
+A plain read of the table folder skips names that begin with an underscore, so
+it can never mix versions.
 Spark writes each version through its commit protocol and marks it with
 ``_SUCCESS`` only when every task has committed. Readers open the newest
 committed version, so a run stopped midway leaves the previous version in
@@ -18,6 +20,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_FOLDER = "_versions"
 _PREFIX = "v="
 
 
@@ -29,13 +32,14 @@ def _fs(spark: SparkSession, path: str):
 
 def new_version_path(table_dir: str) -> str:
     """A fresh, sortable version folder below ``table_dir``."""
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{int(time.time() * 1000) % 1000:03d}"
-    return f"{table_dir.rstrip('/')}/{_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+    millis = time.time_ns() // 1_000_000
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(millis // 1000)) + f"{millis % 1000:03d}"
+    return f"{table_dir.rstrip('/')}/{_FOLDER}/{_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
     """Committed version folders of ``table_dir``, oldest first."""
-    fs, hpath, jvm = _fs(spark, table_dir)
+    fs, hpath, jvm = _fs(spark, f"{table_dir.rstrip('/')}/{_FOLDER}")
     if not fs.exists(hpath):
         return []
     found = []
@@ -79,6 +83,22 @@ def mark_committed(spark: SparkSession, path: str) -> None:
     fs.create(jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS"), True).close()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the file system that it names."""
+    fs, hpath, _ = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def file_stamps(spark: SparkSession, path: str) -> tuple:
+    """Path, time and size of every file below ``path``; changes whenever a file does."""
+    fs, hpath, _ = _fs(spark, path)
+    files, found = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getModificationTime(), status.getLen()))
+    return tuple(sorted(found))
+
+
 def list_subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Sub-folders of ``path`` whose names start with ``prefix``, sorted by name."""
     fs, hpath, _ = _fs(spark, path)
@@ -91,6 +111,8 @@ def list_subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
 
 def discard_uncommitted(spark: SparkSession, path: str) -> None:
     """Remove a version folder this run created and will not commit."""
-    fs, hpath, _ = _fs(spark, path)
-    if fs.exists(hpath) and not committed_versions(spark, path.rsplit("/", 1)[0]).count(path):
+    fs, hpath, jvm = _fs(spark, path)
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")):
+        raise ValueError(f"{path} is committed")
+    if fs.exists(hpath):
         fs.delete(hpath, True)

@@ -24,19 +24,20 @@ from intensiva.sources.schemas import RAW_SCHEMAS, TIME_TEXT_COLUMNS
 from intensiva.streaming.tables import append_batch, read_appended, read_keyed, upsert
 
 
-def read_feed(spark: SparkSession, data_dir: str, name: str,
-              max_files_per_trigger: int | None = None) -> DataFrame:
-    """A clinical table as a stream: the folder ``<name>/`` or the file
-    ``<name>.parquet`` inside ``data_dir``, under the declared schema, with
-    time texts parsed."""
+def read_raw_feed(spark: SparkSession, data_dir: str, name: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """A clinical table as delivered, as a stream: ``<name>`` or ``<name>.parquet``
+    inside ``data_dir``, each a file or a folder of part files."""
     reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder = os.path.join(data_dir, name)
-    if os.path.isdir(folder):
-        stream = reader.parquet(folder)
-    else:
-        stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return reader.parquet(f"{data_dir}/{{{name},{name}.parquet}}")
+
+
+def read_feed(spark: SparkSession, data_dir: str, name: str,
+              max_files_per_trigger: int | None = None) -> DataFrame:
+    """A clinical table as a stream, under the declared schema, with time texts parsed."""
+    stream = read_raw_feed(spark, data_dir, name, max_files_per_trigger)
     times = TIME_TEXT_COLUMNS.get(name, {})
     return stream.withColumns({c: parse_time_text(c, form) for c, form in times.items()})
 
@@ -53,11 +54,6 @@ def _paths(spark, data_dir, name, out_dir):
 
 # ---------------------------------------------------------------- deduplicating ingest
 
-# Largest micro-batch, in key cells (rows times key columns), whose keys are
-# broadcast to probe the ingested history.
-BROADCAST_KEY_CELLS = 2_000_000
-
-
 def ingest_deduplicated(spark: SparkSession, data_dir: str, name: str, key: list[str],
                         out_dir: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
@@ -65,9 +61,7 @@ def ingest_deduplicated(spark: SparkSession, data_dir: str, name: str, key: list
 
     Within a micro-batch the delivery with the smallest ``row_ord`` wins;
     against earlier batches a left-anti join on the key drops replays (the
-    key columns compare NULL equal to NULL). A batch of at most
-    :data:`BROADCAST_KEY_CELLS` key values first narrows the history to its
-    own keys with a broadcast semi-join.
+    key columns compare NULL equal to NULL).
     """
     table, checkpoint = _paths(spark, data_dir, f"ingest_{name}", out_dir)
     schema = RAW_SCHEMAS[name]
@@ -79,22 +73,11 @@ def ingest_deduplicated(spark: SparkSession, data_dir: str, name: str, key: list
                  .where(F.col("_n") == 1).drop("_n"))
         fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         seen = read_appended(spark, table, schema, before=batch_id).select(*key)
-        if fresh.count() * len(key) <= BROADCAST_KEY_CELLS:
-            # a checked-small batch: broadcast its keys and find which of them
-            # were delivered before, so the history is scanned, not shuffled
-            probe = F.broadcast(fresh.select(*[F.col(k).alias(f"_b_{k}") for k in key]))
-            seen = seen.join(probe, [seen[k].eqNullSafe(probe[f"_b_{k}"]) for k in key],
-                             "left_semi")
         cond = [fresh[k].eqNullSafe(seen[k]) for k in key]
         append_batch(fresh.join(seen, cond, "left_anti"), table, batch_id)
         fresh.unpersist()
 
-    raw = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        raw = raw.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder = os.path.join(data_dir, name)
-    stream = (raw.parquet(folder) if os.path.isdir(folder)
-              else raw.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir))
+    stream = read_raw_feed(spark, data_dir, name, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(write_batch), checkpoint)
     return read_appended(spark, table, schema)
 

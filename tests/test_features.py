@@ -89,14 +89,14 @@ def test_weighted_fill_median_counts_pairs(spark):
 
 
 @pytest.mark.parametrize("n", [1, 2, 7, 1000, 1001])
-def test_exact_median_narrowing_matches_sorting(spark, n):
+def test_exact_median_matches_sorting(spark, n):
     import random
     rng = random.Random(n)
     values = [rng.choice([rng.gauss(0, 1), rng.expovariate(0.01), 3.0]) for _ in range(n)]
     df = spark.createDataFrame([("a", v) for v in values] + [("b", float(i)) for i in range(4)],
                                "key string, v double")
     got = {r["key"]: r["median"]
-           for r in exact_median(df, "key", "v", final_limit=5, buckets=4).collect()}
+           for r in exact_median(df, "key", "v").collect()}
     s = sorted(values)
     expected = (s[(n - 1) // 2] + s[n // 2]) / 2
     assert got["a"] == pytest.approx(expected, rel=0, abs=0)
