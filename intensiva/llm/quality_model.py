@@ -54,8 +54,9 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, label_col: str = "qual
     drawn = (labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col), F.col(label_col).cast("double").alias("label"))
              .orderBy(F.xxhash64(id_col), id_col).limit(most_labels))
     rows = docs.select(id_col, text_col).join(F.broadcast(drawn), id_col)
+    # The fit makes many passes over these few rows, so they lie in few partitions.
     known = durable(text_features(rows, id_col, text_col).join(
-        F.broadcast(drawn.withColumnRenamed(id_col, "id")), "id"))
+        F.broadcast(drawn.withColumnRenamed(id_col, "id")), "id").repartition(2))
     if known.select("label").distinct().count() < 2:
         return None
     return Pipeline(stages=[
