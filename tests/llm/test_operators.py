@@ -138,6 +138,21 @@ def test_languages_and_their_mixture(spark, odd, nothing):
     assert language_mixture.identify_languages(odd, langs, model).where("lang_pred = 'und'").count() == 8
 
 
+def test_factorisation_machine_weighs_every_pair_once():
+    draw = np.random.default_rng(1)
+    rows, weights, vectors = draw.normal(size=(5, 6)), draw.normal(size=6), draw.normal(size=(6, 3))
+    pairs = [sum(row[i] * row[j] * (vectors[i] @ vectors[j]) for i in range(6) for j in range(i)) for row in rows]
+    expected = 1 / (1 + np.exp(-(rows @ weights + pairs)))
+    assert np.allclose(quality_model.FactorisationMachine(weights, vectors).score(rows), expected)
+
+
+def test_quality_features_of_empty_and_odd_texts():
+    empty = quality_model.text_features(None)
+    assert (empty == quality_model.text_features("")).all() and np.isfinite(empty).all()
+    named = dict(zip(quality_model.STATISTICS, quality_model.text_features("Ab 1! ab \U0001F600")))
+    assert [round(float(named[k] * 11)) for k in ("upper", "digits", "marks")] == [1, 1, 2]
+
+
 def test_quality_model_tells_held_out_junk(spark, odd):
     rows = [(i, prose(i, 120) if i % 4 else prose(i, 120).upper().replace(" ", "!! "), int(i % 4 > 0)) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
