@@ -1,8 +1,7 @@
 """Approximate counterparts for very large feeds.
 
-Distinct patients are counted with HyperLogLog++ sketches
-(``approx_count_distinct``) instead of an exact distinct aggregation, whose
-final shuffle carries every distinct id; medians use the Greenwald-Khanna
+Distinct patients are counted with sketches instead of an exact distinct
+aggregation, whose final shuffle carries every distinct id; medians use the Greenwald-Khanna
 summary behind ``percentile_approx``, whose buffer is bounded by its
 accuracy instead of by the data.
 """
@@ -18,9 +17,8 @@ from intensiva.operators.features import FILLED_COLUMNS
 # Relative standard deviation of the distinct-count sketches: about 0.5%, so
 # two standard deviations stay well inside a 2% error.
 SKETCH_RSD = 0.005
-# Categories whose sketch estimate is at most this many patients are counted
-# exactly, so small categories carry no sketch error.
-EXACT_BELOW = 200
+# Logarithm (base 2) of the keys that a theta sketch holds.
+THETA_BITS = 16
 # Rank accuracy of the approximate medians: rank error at most n / accuracy.
 MEDIAN_ACCURACY = 10_000
 
@@ -45,31 +43,26 @@ def approx_icu_overview(admissions: DataFrame, icustays: DataFrame, icu_dead_row
 
 
 def approx_distinct_per_group(pairs: DataFrame, group: str, key: str = SID) -> DataFrame:
-    """Distinct ``key`` per ``group`` from sketches, exact for small groups."""
-    estimates = pairs.groupBy(group).agg(
-        F.approx_count_distinct(key, SKETCH_RSD).alias("estimate"))
-    small = estimates.where(F.col("estimate") <= EXACT_BELOW).select(group)
-    # the small-group list has one row per group with a bounded estimate
-    exact = (pairs.join(F.broadcast(small), group, "left_semi")
-             .groupBy(group).agg(F.count_distinct(key).alias("exact")))
-    return (estimates.join(exact, group, "left")
-            .select(group, F.coalesce("exact", "estimate").cast("long").alias("patients")))
+    """Distinct ``key`` per ``group`` from one theta sketch each, in one pass.
+
+    A sketch holds up to 2^THETA_BITS keys as they are, so groups below that
+    are exact; larger ones have a relative standard deviation of 0.4%.
+    """
+    return pairs.groupBy(group).agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg(key, THETA_BITS)).cast("long").alias("patients"))
 
 
-def approx_fill_medians(unfilled: DataFrame) -> DataFrame:
+def approx_fill_medians(inputs: DataFrame) -> DataFrame:
     """Approximate pair-weighted medians of the five filled columns.
 
     Each patient's value is repeated ``pair_weight`` times (a small
     per-patient count) so the summary sees the same multiset as the exact
-    job; ``non_null`` is exact.
+    job; ``non_null`` is exact and counts patients once.
     """
-    long = unfilled.select("pair_weight", F.explode(F.array(*[
+    copies = inputs.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "pair_weight")))
+    values = copies.select("copy", F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
-        for c in FILLED_COLUMNS])).alias("r")).select("pair_weight", "r.feature", "r.value")
-    counts = long.groupBy("feature").agg(F.count("value").alias("non_null"))
-    repeated = (long.where(F.col("value").isNotNull())
-                .select("feature", F.explode(F.array_repeat("value", F.col("pair_weight").cast("int")))
-                        .alias("value")))
-    medians = repeated.groupBy("feature").agg(
-        F.percentile_approx("value", 0.5, MEDIAN_ACCURACY).alias("median"))
-    return counts.join(medians, "feature", "left").select("feature", "median", "non_null")
+        for c in FILLED_COLUMNS])).alias("r")).select("copy", "r.feature", "r.value")
+    return values.groupBy("feature").agg(
+        F.percentile_approx("value", 0.5, MEDIAN_ACCURACY).alias("median"),
+        F.count_if((F.col("copy") == 1) & F.col("value").isNotNull()).alias("non_null"))

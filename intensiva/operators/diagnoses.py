@@ -46,8 +46,7 @@ def patient_categories(diagnoses_icd: DataFrame, d_icd_diagnoses: DataFrame,
                        .select("icd_code", "category").distinct())
     diags = diagnoses_icd.select(SID, "icd_code")
     diags = (diags.distinct() if distinct else diags).join(population, SID, "left_semi")
-    # the dictionary is a fixed-size reference table (it does not grow with patients)
-    pairs = (diags.join(F.broadcast(code_categories), "icd_code", "left")
+    pairs = (diags.join(code_categories, "icd_code", "left")
              .select(SID, F.coalesce(F.col("category"), F.lit(OTHER_CATEGORY)).alias("category")))
     return pairs.distinct() if distinct else pairs
 

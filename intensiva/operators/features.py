@@ -252,6 +252,18 @@ def _long(df: DataFrame, columns: list[str], weight: str | None = None) -> DataF
         for c in columns])).alias("r")).select(*extra, "r.feature", "r.value")
 
 
+def fill_inputs(patients: DataFrame, admissions: DataFrame, icustays: DataFrame,
+                labevents: DataFrame, chartevents: DataFrame) -> DataFrame:
+    """The five filled columns and the pair weight of each patient, as in the
+    unfilled feature table but read from the tables behind these columns only."""
+    pairs, _ = time_to_icu_parts(admissions, icustays)
+    rows = patients.select(SID)
+    for part in (pairs.select(SID, "pair_count"), first_vitals(chartevents), first_labs(labevents)):
+        rows = rows.join(part, SID, "left")
+    return rows.select(*FILLED_COLUMNS,
+                       F.greatest(F.coalesce("pair_count", F.lit(1)), F.lit(1)).cast("long").alias("pair_weight"))
+
+
 def fill_medians(unfilled: DataFrame) -> DataFrame:
     """Pair-weighted exact medians of the five filled columns.
 

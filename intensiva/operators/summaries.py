@@ -121,9 +121,9 @@ def icu_los_density(icu_los: DataFrame, points: int = DENSITY_POINTS,
     """Gaussian kernel density of stay lengths, on the histogram's count scale.
 
     Bandwidth h = s * n^(-1/5) (Scott's rule with the sample deviation).
-    Every value contributes to each of the ``points`` grid points; the
-    per-point sums are partially aggregated, so only ``points`` rows per
-    task are shuffled. No rows when n < 2, h = 0 or all values are equal.
+    Equal lengths are counted first, so the work grows with the distinct
+    lengths (whole seconds), not with the stays; each contributes to all
+    ``points`` grid points with its count. No rows when n < 2, h = 0 or all values are equal.
     """
     values = icu_los.where(F.col("icu_los").isNotNull()).select(F.col("icu_los").alias("x"))
     stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"),
@@ -131,12 +131,12 @@ def icu_los_density(icu_los: DataFrame, points: int = DENSITY_POINTS,
     stats = (stats.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), -0.2))
              .where((F.col("n") >= 2) & (F.col("h") > 0) & (F.col("hi") > F.col("lo"))))
     # stats is one row: a bounded broadcast
-    spread = (values.crossJoin(F.broadcast(stats))
-              .select("x", "lo", "hi", "h",
+    spread = (values.groupBy("x").agg(F.count(F.lit(1)).alias("stays")).crossJoin(F.broadcast(stats))
+              .select("x", "stays", "lo", "hi", "h",
                       F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")))
     grid_x = F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / (points - 1)
     z = (grid_x - F.col("x")) / F.col("h")
-    sums = spread.groupBy("point").agg(F.sum(F.exp(-0.5 * z * z)).alias("k"))
+    sums = spread.groupBy("point").agg(F.sum(F.col("stays") * F.exp(-0.5 * z * z)).alias("k"))
     inv_sqrt_2pi = 1.0 / math.sqrt(2.0 * math.pi)
     scale = (F.col("n") * (F.col("hi") - F.col("lo")) / bins) / (F.col("n") * F.col("h"))
     return (sums.crossJoin(F.broadcast(stats))

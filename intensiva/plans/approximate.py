@@ -30,7 +30,5 @@ def approx_diagnosis_categories(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_feature_fill_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     t = clinical_tables(spark, data_dir)
-    unfilled = features.feature_table_unfilled(
-        t.patients, t.admissions, t.icustays, t.diagnoses_icd, t.prescriptions,
-        t.procedureevents, t.labevents, t.chartevents)
-    return approx.approx_fill_medians(unfilled)
+    return approx.approx_fill_medians(features.fill_inputs(
+        t.patients, t.admissions, t.icustays, t.labevents, t.chartevents))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from intensiva.operators import (
     cohorts, diagnoses, features, quality, refresh, summaries, treatments)
 from intensiva.plans.ingest import ingest
-from intensiva.session import work_path
+from intensiva.session import work_path, work_root
 from intensiva.sources.catalog import clinical_tables
 from intensiva.sources.csv_io import read_feature_csv, write_csv_folder
 from intensiva.sources.versioned import read_latest, write_version
@@ -238,7 +238,11 @@ def feature_table_unfilled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_fill_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.fill_medians(feature_table_unfilled(spark, data_dir))
+    """Exact medians that fill the vital signs and laboratory values."""
+    t = _t(spark, data_dir)
+    inputs = features.fill_inputs(t.patients, t.admissions, t.icustays, t.labevents, t.chartevents)
+    work_root(spark)
+    return features.fill_medians(inputs.checkpoint())  # read for the medians and for the counts
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
