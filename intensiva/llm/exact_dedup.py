@@ -60,12 +60,11 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row per distinct normalised text, all columns and texts as they were."""
-    winners = text_groups(docs, id_col, text_col).select(
-        F.col("keep_id").alias("id"), "digest", "check")
+    # The hash of an id is never null, so one shuffle by these three serves the join and the last step.
+    kept = ["who", "digest", "check"]
+    winners = text_groups(docs, id_col, text_col).select(F.xxhash64("keep_id").alias("who"), "digest", "check")
     body = normalised(F.col(text_col))
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                        F.col(id_col).alias("id"), F.sha2(body, 256).alias("digest"),
+                        F.xxhash64(id_col).alias("who"), F.sha2(body, 256).alias("digest"),
                         F.xxhash64(body).alias("check"))
-    same = [keyed[c].eqNullSafe(winners[c]) for c in ("id", "digest", "check")]
-    return (keyed.join(winners, same, "left_semi")
-            .dropDuplicates(["id", "digest", "check"]).select("row.*"))
+    return keyed.join(winners, kept, "left_semi").dropDuplicates(kept).select("row.*")
