@@ -59,7 +59,7 @@ def parse_time_text(c: Column | str, form: str) -> Column:
     raise ValueError(f"unknown time text form {form!r}")
 
 
-def _elapsed_micros(start: Column | str, end: Column | str) -> Column:
+def elapsed_micros(start: Column | str, end: Column | str) -> Column:
     """Microseconds between two wall-clock times, whatever the session time zone."""
     elapsed = _col(end).cast("timestamp_ntz") - _col(start).cast("timestamp_ntz")
     parts = (("DAY", 86_400_000_000), ("HOUR", 3_600_000_000), ("MINUTE", 60_000_000), ("SECOND", 1_000_000))
@@ -69,12 +69,12 @@ def _elapsed_micros(start: Column | str, end: Column | str) -> Column:
 
 def fractional_days(start: Column | str, end: Column | str) -> Column:
     """Signed days from ``start`` to ``end``, exact to the microsecond."""
-    return _elapsed_micros(start, end) / F.lit(_MICROS_PER_DAY)
+    return elapsed_micros(start, end) / F.lit(_MICROS_PER_DAY)
 
 
 def fractional_hours(start: Column | str, end: Column | str) -> Column:
     """Signed hours from ``start`` to ``end``, exact to the microsecond."""
-    return _elapsed_micros(start, end) / F.lit(_MICROS_PER_HOUR)
+    return elapsed_micros(start, end) / F.lit(_MICROS_PER_HOUR)
 
 
 def whole_days(start: Column | str, end: Column | str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intensiva.operators import (
-    cohorts, diagnoses, features, quality, refresh, summaries, treatments)
+    cohorts, courses, diagnoses, features, quality, refresh, summaries, treatments)
 from intensiva.plans.ingest import ingest
 from intensiva.session import work_path, work_root
 from intensiva.sources.catalog import clinical_tables
@@ -276,6 +276,32 @@ def feature_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_table_profile(feature_table(spark, data_dir))
 
 
+# ---------------------------------------------------------------- patients' courses
+
+def first_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return courses.first_day_features(t.icustays, t.labevents, t.chartevents)
+
+
+def ventilation_hours_per_stay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return courses.ventilation_hours_per_stay(_t(spark, data_dir).procedureevents)
+
+
+def icu_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return courses.icu_survival_curve(t.patients, t.admissions, t.icustays)
+
+
+def patient_event_timeline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the events of all patients in order of patient and time, and return them."""
+    out_dir = out_dir or work_path(spark, data_dir, "timeline")
+    t = _t(spark, data_dir)
+    write_version(courses.patient_event_timeline(
+        t.patients, t.admissions, t.icustays, t.prescriptions, t.procedureevents, t.labevents,
+        t.chartevents), out_dir)
+    return read_latest(spark, out_dir)
+
+
 # ---------------------------------------------------------------- data quality
 
 def ingest_clinical_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from intensiva.operators import (
-    cohorts_sql, diagnoses_sql, features_sql, quality_sql, summaries_sql, treatments_sql)
+    cohorts_sql, courses_sql, diagnoses_sql, features_sql, quality_sql, summaries_sql,
+    treatments_sql)
 from intensiva.plans import clinical
 from intensiva.streaming import jobs as streams
 from intensiva.streaming import jobs_sql as streams_sql
@@ -51,6 +52,10 @@ CASES = [
     (clinical.overall_survival, summaries_sql.OVERALL_SURVIVAL_SQL),
     (clinical.icu_los_histogram, summaries_sql.ICU_LOS_HISTOGRAM_SQL),
     (clinical.icu_los_density, summaries_sql.ICU_LOS_DENSITY_SQL),
+    (clinical.first_day_features, courses_sql.FIRST_DAY_FEATURES_SQL),
+    (clinical.ventilation_hours_per_stay, courses_sql.VENTILATION_HOURS_PER_STAY_SQL),
+    (clinical.icu_survival_curve, courses_sql.ICU_SURVIVAL_CURVE_SQL),
+    (clinical.patient_event_timeline, courses_sql.PATIENT_EVENT_TIMELINE_SQL),
     (clinical.ingest_clinical_tables, quality_sql.INGEST_CLINICAL_TABLES_SQL),
     (clinical.quarantine_bad_times, quality_sql.QUARANTINE_BAD_TIMES_SQL),
     (clinical.referential_integrity_report, quality_sql.REFERENTIAL_INTEGRITY_REPORT_SQL),
