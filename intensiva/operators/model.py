@@ -227,7 +227,7 @@ def _step_sums(beta: np.ndarray):
     return run
 
 
-def _newton_solve(rows: DataFrame, dim: int, c_penalty: float, max_iter: int = 50,
+def newton_solve(rows: DataFrame, dim: int, c_penalty: float, max_iter: int = 50,
                   tol: float = 1e-12) -> list[float]:
     """Minimise 0.5 |beta|^2 + C * sum_i s_i * logloss(y_i, beta . x_i) by Newton steps.
 
@@ -298,7 +298,7 @@ def fit_model(train: DataFrame, features: list[str], c_penalty: float = C_PENALT
         rows = scaled.select(
             F.array(*[F.col(c) for c in z_cols], F.col("_bias")).alias("_x"),
             F.col(LABEL).cast("double").alias("_y"), F.col("weight").alias("_s")).cache()
-        coefs = _newton_solve(rows, len(z_cols) + 1, c_penalty, max_iter)
+        coefs = newton_solve(rows, len(z_cols) + 1, c_penalty, max_iter)
         rows.unpersist()
         weights_by_name = dict(zip(prep.features, coefs[:-1]))
         scorer = SQLTransformer(statement=_scoring_sql(prep, weights_by_name, coefs[-1]))

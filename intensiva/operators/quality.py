@@ -146,14 +146,17 @@ def feed_replay_counts(tables: ClinicalTables) -> DataFrame:
     for name, time_col in FEED_EVENT_TIMES.items():
         raw = tables.raw(name)
         others = [c for c in raw.columns if c != "row_ord"]
-        replays = (raw.groupBy(*others).agg(F.count(F.lit(1)).alias("c"))
-                   .agg(F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).cast("long")
-                        .alias("replays")))
+        # two hashes of 64 bits stand for the whole row, so only they are shuffled;
+        # hashing skips nulls, so it also takes in which columns are null
+        content = [F.col(c) for c in others] + [F.col(c).isNull() for c in others]
+        counts = (raw.groupBy(F.xxhash64(*content), F.xxhash64(F.lit(1), *content))
+                  .agg(F.count(F.lit(1)).alias("c"))
+                  .agg(F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("rows_read"),
+                       F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).cast("long").alias("replays")))
         events = tables.typed(name).select("row_ord", F.col(time_col).alias("t"))
         late = (running_max_before(events, "row_ord", "t")
                 .agg(F.count_if(F.col("t") < F.col("prior_max")).cast("long").alias("late_rows")))
-        rows = raw.agg(F.count(F.lit(1)).alias("rows_read"))
-        frames.append(rows.crossJoin(replays).crossJoin(late).select(
+        frames.append(counts.crossJoin(late).select(  # one row each
             F.lit(name).alias("table_name"), "rows_read", "replays", "late_rows"))
     return _union(frames)
 

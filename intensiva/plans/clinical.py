@@ -10,12 +10,13 @@ the session's work root, see :func:`intensiva.session.work_path`.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intensiva.operators import (
-    cohorts, courses, diagnoses, features, quality, refresh, summaries, treatments)
+    adjustment, cohorts, courses, diagnoses, features, quality, refresh, summaries, treatments)
 from intensiva.plans.ingest import ingest
 from intensiva.session import work_path, work_root
 from intensiva.sources.catalog import clinical_tables
@@ -276,6 +277,29 @@ def feature_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_table_profile(feature_table(spark, data_dir))
 
 
+def feature_table_from_csv(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The feature table built from header CSV files, whose row order is the feed order.
+
+    The tables are written under their declared types first, with each row's feed
+    position, so the CSV text is read once."""
+    typed_dir = work_path(spark, csv_dir, "typed_csv", uuid.uuid4().hex)
+    tables = clinical_tables(spark, csv_dir, "csv")
+    for name in refresh.SOURCE_TABLES:
+        tables.raw(name).write.parquet(f"{typed_dir}/{name}.parquet")
+    return build_feature_table(spark, typed_dir, out_dir)
+
+
+def adjusted_treatment_mortality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mortality of ICU patients by treatment, adjusted for case mix; also writes how
+    alike the groups are before and after weighting."""
+    out_dir = out_dir or work_path(spark, data_dir, "adjusted_mortality")
+    patients = feature_table(spark, data_dir).join(icu_cohort(spark, data_dir), "subject_id", "left_semi").checkpoint()
+    weighted, prep = adjustment.treatment_weights(patients)
+    write_version(adjustment.covariate_balance(weighted, prep.features).coalesce(1), f"{out_dir}/balance")
+    write_version(adjustment.adjusted_mortality(weighted).coalesce(1), f"{out_dir}/mortality")
+    return read_latest(spark, f"{out_dir}/mortality")
+
+
 # ---------------------------------------------------------------- patients' courses
 
 def first_day_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,8 @@ def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet")
     Columns are bound by name, never by position. Parquet is read with its
     own footer types and cast; CSV is read as text and cast, so a value
     that does not fit its type becomes NULL instead of failing the job.
+    Texts in CSV may hold line breaks, so each file is read by one task; large
+    tables should come in several files, which follow each other by name.
     Floating NaN is treated as missing.
     """
     schema = RAW_SCHEMAS[name]
@@ -60,7 +62,7 @@ def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet")
     if fmt == "parquet":
         df = spark.read.parquet(path)
     elif fmt == "csv":
-        df = spark.read.csv(path, header=True, inferSchema=False, escape='"')
+        df = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=True)
         if "row_ord" in schema.fieldNames() and "row_ord" not in df.columns:
             df = _with_file_order(df)
     else:

@@ -11,13 +11,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intensiva.functions.timeparse import parse_time_text
 from intensiva.operators.cohorts import SID
-from intensiva.operators.features import LAB_ITEMS, VITAL_ITEMS
+from intensiva.operators.features import first_labs, first_vitals, lab_statistics
 from intensiva.operators.quality import feed_lateness_by_hour
 from intensiva.session import work_path
 from intensiva.sources.schemas import RAW_SCHEMAS, TIME_TEXT_COLUMNS
@@ -57,29 +56,22 @@ def _paths(spark, data_dir, name, out_dir):
 def ingest_deduplicated(spark: SparkSession, data_dir: str, name: str, key: list[str],
                         out_dir: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append every row of the feed whose ``key`` was not delivered before.
+    """Keep the first delivery of every ``key``: the one with the smallest ``row_ord``.
 
-    Within a micro-batch the delivery with the smallest ``row_ord`` wins;
-    against earlier batches a left-anti join on the key drops replays (the
-    key columns compare NULL equal to NULL).
+    Spark's state holds that delivery per key, so a batch touches only its own
+    keys, whatever came before. Null keys equal each other. A later file with
+    smaller positions gives the same table as a feed in order.
     """
-    table, checkpoint = _paths(spark, data_dir, f"ingest_{name}", out_dir)
-    schema = RAW_SCHEMAS[name]
-    columns = [f.name for f in schema.fields]
+    rest = [f.name for f in RAW_SCHEMAS[name].fields if f.name not in key]
+    rest.sort(key=lambda c: c != "row_ord")  # structs compare by their first field first
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        first = Window.partitionBy(*key).orderBy("row_ord")
-        fresh = (batch.select(*columns).withColumn("_n", F.row_number().over(first))
-                 .where(F.col("_n") == 1).drop("_n"))
-        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
-        seen = read_appended(spark, table, schema, before=batch_id).select(*key)
-        cond = [fresh[k].eqNullSafe(seen[k]) for k in key]
-        append_batch(fresh.join(seen, cond, "left_anti"), table, batch_id)
-        fresh.unpersist()
+    def first_delivery(feed: DataFrame) -> DataFrame:
+        first = feed.groupBy(*key).agg(F.min(F.struct(*rest)).alias("_first"))
+        return first.select(*[F.col(f.name if f.name in key else f"_first.{f.name}").alias(f.name)
+                              for f in RAW_SCHEMAS[name].fields])
 
-    stream = read_raw_feed(spark, data_dir, name, max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(write_batch), checkpoint)
-    return read_appended(spark, table, schema)
+    return maintain_keyed(spark, data_dir, f"ingest_{name}", name, first_delivery, key, out_dir,
+                          max_files_per_trigger)
 
 
 def stream_ingest_labevents(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -101,7 +93,7 @@ def stream_ingest_chartevents(spark: SparkSession, data_dir: str, out_dir: str |
 # ---------------------------------------------------------------- per-patient state
 
 def maintain_keyed(spark: SparkSession, data_dir: str, name: str, feed: str, aggregate,
-                   key: str, out_dir: str | None = None,
+                   key: str | list[str], out_dir: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep a keyed aggregate of a feed current in a keyed table.
 
@@ -130,46 +122,25 @@ def maintain_per_patient(spark: SparkSession, data_dir: str, name: str, feed: st
                           max_files_per_trigger)
 
 
-def _first_values(items: dict[int, str]):
-    def aggregate(events: DataFrame) -> DataFrame:
-        picked = events.where(F.col("itemid").isin(*items) & F.col("valuenum").isNotNull())
-        aggs = []
-        for item, col in items.items():
-            mine = F.col("itemid") == item
-            aggs.append(F.min_by(F.when(mine, F.col("valuenum")),
-                                 F.when(mine, F.col("row_ord"))).alias(col))
-        return picked.groupBy(SID).agg(*aggs)
-    return aggregate
-
-
 def stream_first_labs(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """First lactate, creatinine and total bilirubin per patient, kept current."""
     return maintain_per_patient(spark, data_dir, "first_labs", "labevents",
-                                _first_values(LAB_ITEMS), out_dir, max_files_per_trigger)
+                                first_labs, out_dir, max_files_per_trigger)
 
 
 def stream_first_vitals(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """First heart rate and respiratory rate per patient, kept current."""
     return maintain_per_patient(spark, data_dir, "first_vitals", "chartevents",
-                                _first_values(VITAL_ITEMS), out_dir, max_files_per_trigger)
-
-
-def _lab_statistics(events: DataFrame) -> DataFrame:
-    v = F.col("valuenum")
-    present = F.when(v.isNotNull(), F.col("row_ord"))
-    return events.groupBy(SID).agg(
-        F.var_samp(v).alias("variancia_exames_lab"),
-        (F.max_by(v, present) - F.min_by(v, present)).alias("dif_exames"),
-        F.count("itemid").alias("num_exames_lab"))
+                                first_vitals, out_dir, max_files_per_trigger)
 
 
 def stream_lab_statistics(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-patient lab variance, last minus first value and count, kept current."""
     return maintain_per_patient(spark, data_dir, "lab_statistics", "labevents",
-                                _lab_statistics, out_dir, max_files_per_trigger)
+                                lab_statistics, out_dir, max_files_per_trigger)
 
 
 def stream_feed_lateness_by_hour(spark: SparkSession, data_dir: str,

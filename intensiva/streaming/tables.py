@@ -56,7 +56,8 @@ def _newest_committed(spark: SparkSession, folder: str) -> str | None:
     return versions[-1] if versions else None
 
 
-def read_keyed(spark: SparkSession, table_dir: str, schema: T.StructType, key: str) -> DataFrame:
+def read_keyed(spark: SparkSession, table_dir: str, schema: T.StructType,
+               key: str | list[str]) -> DataFrame:
     """The current row of every key: the newest committed snapshot merged
     with the batches after it, the newest batch winning (empty before the
     first batch)."""
@@ -77,15 +78,16 @@ def read_keyed(spark: SparkSession, table_dir: str, schema: T.StructType, key: s
     if not parts:
         return spark.createDataFrame([], schema)
     rows = reduce(DataFrame.unionByName, parts)
-    values = [c for c in schema.names if c != key]
+    keys = [key] if isinstance(key, str) else key
+    values = [c for c in schema.names if c not in keys]
     # one row per key and batch, so the aggregate holds few rows per key
-    latest = rows.groupBy(key).agg(
+    latest = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(c) for c in values]), F.col("_batch")).alias("_row"))
-    return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in values]).select(
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(
         *schema.names)
 
 
-def upsert(updates: DataFrame, table_dir: str, key: str, batch_id: int,
+def upsert(updates: DataFrame, table_dir: str, key: str | list[str], batch_id: int,
            compact_every: int = COMPACT_EVERY) -> None:
     """Record the updated keys of one micro-batch; compact every few batches."""
     append_batch(updates, table_dir, batch_id)
