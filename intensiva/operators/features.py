@@ -182,6 +182,16 @@ PATIENT_ROW_COLUMNS = ([(c, t) for c, t in FEATURE_TABLE_COLUMNS if c != "tempo_
                        + [("first_wait", "double"), ("pair_weight", "long")])
 
 
+def derived_columns() -> dict[str, Column]:
+    """Ratios and logarithm made from other features; NULL outside their domain."""
+    return {
+        "razao_diagnosticos_admissoes": F.try_divide(
+            F.col("num_diagnosticos").cast("double"), F.col("num_admissoes_hospital") + 1),
+        "razao_uti_hosp": F.try_divide(F.col("total_icu_los"), F.col("duracao_internacao") + 1),
+        "log_dif_exames": F.when(F.col("dif_exames") > -1, F.log1p("dif_exames")),
+    }
+
+
 def patient_feature_rows(patients: DataFrame, admissions: DataFrame, icustays: DataFrame,
                          diagnoses_icd: DataFrame, prescriptions: DataFrame,
                          procedureevents: DataFrame, labevents: DataFrame,
@@ -211,13 +221,8 @@ def patient_feature_rows(patients: DataFrame, admissions: DataFrame, icustays: D
     out = base
     for part in parts:
         out = out.join(part, SID, "left")
-    ratio_diag = F.try_divide(F.col("num_diagnosticos").cast("double"),
-                              F.col("num_admissoes_hospital") + 1)
-    ratio_icu = F.try_divide(F.col("total_icu_los"), F.col("duracao_internacao") + 1)
-    log_dif = F.when(F.col("dif_exames") > -1, F.log1p("dif_exames"))
     out = out.withColumns({
-        "razao_diagnosticos_admissoes": ratio_diag, "razao_uti_hosp": ratio_icu,
-        "log_dif_exames": log_dif,
+        **derived_columns(),
         "pair_weight": F.greatest(F.coalesce(F.col("pair_count"), F.lit(1)), F.lit(1)),
     })
     rows = out.select(*[F.col(c).cast(t).alias(c) for c, t in PATIENT_ROW_COLUMNS])

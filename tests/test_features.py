@@ -104,7 +104,20 @@ def test_exact_median_matches_sorting(spark, n):
 
 
 def test_log_and_ratios_guard_their_domain(spark):
-    df = spark.createDataFrame([(-2.0,), (-1.0,), (0.0,)], "d double")
-    from pyspark.sql import functions as F
-    got = [r[0] for r in df.select(F.when(F.col("d") > -1, F.log1p("d"))).collect()]
-    assert got == [None, None, 0.0]
+    df = spark.createDataFrame(
+        [(6, 2, 3.0, 5.0, -1.0), (6, None, 3.0, -1.0, -2.0), (None, 2, None, 5.0, 0.0)],
+        "num_diagnosticos long, num_admissoes_hospital long, total_icu_los double, duracao_internacao double, dif_exames double")
+    got = [tuple(r) for r in df.select(*[c.alias(n) for n, c in features.derived_columns().items()]).collect()]
+    assert got == [(2.0, 0.5, None), (None, None, None), (None, None, 0.0)]
+
+
+def test_profile_counts_and_summarises_each_column(spark):
+    columns = [c for c, _ in features.FEATURE_TABLE_COLUMNS]
+    rows = [tuple(i if c == "subject_id" else v if c == "lactate" else 1 for c in columns)
+            for i, v in enumerate([4.0, None, 1.0, 2.0, 9.0])]
+    table = spark.createDataFrame(
+        [tuple(None if v is None else float(v) for v in r) for r in rows], ", ".join(f"{c} double" for c in columns))
+    got = {r.column_name: tuple(r)[1:] for r in features.feature_table_profile(table).collect()}
+    assert set(got) == set(columns) - {"subject_id"}
+    assert got["lactate"] == (5, 4, 1.0, 9.0, 4.0, 3.0)
+    assert got["gender"] == (5, 5, 1.0, 1.0, 1.0, 1.0)

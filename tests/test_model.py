@@ -129,3 +129,44 @@ def test_fold_coefficients_cover_every_fold(spark, sample_dir):
         assert r["fold_std"] == pytest.approx(float(np.std(values)))
     cv = PM.cross_validate(spark, sample_dir).collect()
     assert [r["fold"] for r in cv] == [0, 1, 2, 3, 4, None]
+
+
+def test_preprocessing_fills_with_medians_and_scales(spark):
+    rows = spark.createDataFrame([(1, 1.0, None), (2, None, None), (3, 3.0, None), (4, 8.0, None)],
+                                 "subject_id long, a double, b double")
+    prep = M.fit_preprocessing(rows, ["a", "b"])
+    assert prep.features == ["a"]  # b has no value
+    assert prep.medians == {"a": 3.0}
+    assert prep.means["a"] == pytest.approx(3.75)  # of 1, 3, 3, 8
+    assert prep.stds["a"] == pytest.approx(np.std([1, 3, 3, 8]))
+    model = M.LinearModel(prep, {"a": 2.0}, 0.5, None)
+    scaled = {r.subject_id: r.z for r in M.scaled_features(model, rows).collect()}
+    assert scaled[2] == pytest.approx((3 - 3.75) / np.std([1, 3, 3, 8]))
+
+
+def test_contributions_add_up_to_the_margin(spark):
+    rows = spark.createDataFrame([(1, 1.0, 2.0), (2, 5.0, None), (3, 3.0, 4.0)], "subject_id long, a double, b double")
+    prep = M.Preprocessing(["a", "b"], {"a": 3.0, "b": 3.0}, {"a": 2.0, "b": 3.0}, {"a": 2.0, "b": 0.0})
+    model = M.LinearModel(prep, {"a": 2.0, "b": -1.0}, 0.5, None)
+    parts = M.linear_shap(model, rows, rows)
+    # z of a: -0.5, 1.5, 0.5 (mean 0.5); z of b, whose scale is 0: -1, 0, 1 (mean 0)
+    got = {(r.subject_id, r.feature): r.contribution for r in parts.collect()}
+    assert got == pytest.approx({(1, "a"): -2.0, (2, "a"): 2.0, (3, "a"): 0.0, (1, "b"): 1.0, (2, "b"): 0.0, (3, "b"): -1.0})
+    assert {r.base_value for r in parts.collect()} == {1.5}
+    ranked = M.shap_importance(parts)
+    assert [(r.feature, r.rank) for r in ranked.orderBy("rank").collect()] == [("a", 1), ("b", 2)]
+    assert {r.feature: r.importance for r in ranked.collect()} == pytest.approx({"a": 4 / 3, "b": 2 / 3})
+    summary = {(r.subject_id, r.feature): (r.raw_value, r["rank"]) for r in M.shap_summary(parts, ranked, rows, ["a", "b"]).collect()}
+    assert summary[2, "b"] == (None, 2) and summary[2, "a"] == (5.0, 1) and len(summary) == 6
+
+
+def test_classification_report_by_hand(spark):
+    # true and predicted class: 3 of (0, 0), 1 of (0, 1), 2 of (1, 0), 4 of (1, 1)
+    pairs = [(0, 0)] * 3 + [(0, 1)] + [(1, 0)] * 2 + [(1, 1)] * 4
+    got = {r.label: tuple(r)[1:] for r in M.classification_report(
+        spark.createDataFrame(pairs, "target int, prediction int")).collect()}
+    assert got["0"] == pytest.approx((3 / 5, 3 / 4, 2 / 3, 4))
+    assert got["1"] == pytest.approx((4 / 5, 4 / 6, 8 / 11, 6))
+    assert got["accuracy"] == (None, None, 0.7, 10)
+    assert got["macro avg"] == pytest.approx((0.7, 17 / 24, (2 / 3 + 8 / 11) / 2, 10))
+    assert got["weighted avg"] == pytest.approx((0.72, 0.7, 0.4 * 2 / 3 + 0.6 * 8 / 11, 10))
