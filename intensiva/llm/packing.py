@@ -7,7 +7,8 @@ epochs each island receives the best packing of its neighbour. A child takes
 well-filled sequences from one parent, drops the sequences of the other that
 hold the same pieces, and places the displaced pieces by best fit. Poorly
 filled sequences of all blocks are then dissolved and packed together again in
-fewer blocks, until one block is left.
+fewer blocks, until one block is left. At most the emptier half of a block's
+sequences is dissolved, so this ends also where no pieces fill a sequence well.
 """
 
 from __future__ import annotations
@@ -228,7 +229,9 @@ def pack(pieces: DataFrame, capacity: int = 2048, length: str = "length", block_
     loose = durable(pieces.select(F.struct(*columns).alias("record"), F.col(length).cast("int").alias("length")))
     done, level = [], 0
     while True:
-        blocks = max(1, round(loose.count() / block_size))
+        size = loose.agg(F.count("*").alias("pieces"), F.coalesce(F.sum("length"), F.lit(0)).alias("ids")).first()
+        # A block fills several sequences, however short its pieces are.
+        blocks = max(1, min(round(size.pieces / block_size), size.ids // (8 * capacity)))
         dealt = (loose.select("*", F.floor(F.rand(level) * blocks).cast("long").alias("block"))
                  .groupBy("block").agg(F.collect_list(F.struct("record", "length")).alias("pieces")))
         state = dealt.select("block", "pieces", F.col("pieces.length").alias("lengths"),
@@ -246,19 +249,21 @@ def pack(pieces: DataFrame, capacity: int = 2048, length: str = "length", block_
         best = (state.groupBy("block").agg(F.min_by(F.struct("pieces", "groups"), sequences).alias("best"))
                 .select("block", F.explode(F.arrays_zip("best.pieces", "best.groups")).alias("p")))
         group = Window.partitionBy("block", "group")
-        placed = durable(
+        placed = (
             best.select("block", F.col("p.groups").alias("group"), "p.pieces.*")
-            .select("record", "length", F.sum("length").over(group).alias("filled"),
+            .select("record", "length", "block", "group", F.sum("length").over(group).alias("filled"),
                     (F.lit(level << 54) + F.col("block") * (1 << 22) + F.col("group")).alias("sequence_id"),
                     (F.sum("length").over(group.orderBy(F.desc("length"), "record")
                                           .rowsBetween(Window.unboundedPreceding, 0))
                      - F.col("length")).alias("offset")))
         if blocks == 1:
-            done.append(placed)
+            done.append(durable(placed.select("record", "sequence_id", "offset")))
             break
-        full = F.col("filled") >= well_filled * capacity
-        done.append(placed.where(full))
-        rest = placed.where(~full).select("record", "length")
+        block = Window.partitionBy("block")
+        emptier = F.dense_rank().over(block.orderBy("filled", "group")) <= F.floor((F.max("group").over(block) + 1) / 2)
+        ranked = durable(placed.withColumn("again", emptier & (F.col("filled") < well_filled * capacity)))
+        done.append(ranked.where(~F.col("again")).select("record", "sequence_id", "offset"))
+        rest = ranked.where("again").select("record", "length")
         if rest.isEmpty():
             break
         loose, level = rest, level + 1

@@ -12,6 +12,7 @@ import zlib
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from intensiva.llm import (
@@ -113,6 +114,15 @@ def test_packing_places_every_id_once(spark, odd, nothing):
     assert packing.pack(packing.token_pieces(nothing, file)).count() == 0
 
 
+@pytest.mark.parametrize("length, count, most", [(1100, 3200, 3200), (500, 3200, 801), (1, 9000, 6)])
+def test_packing_ends_where_equal_pieces_leave_room(spark, length, count, most):
+    pieces = spark.range(count).select("id", F.lit(length).alias("length"))
+    got = packing.pack(pieces).toPandas()
+    assert sorted(got["id"]) == list(range(count))
+    filled = got.groupby("sequence_id")["length"].sum()
+    assert filled.max() <= 2048 and len(filled) <= most
+
+
 def test_crossover_keeps_every_piece():
     chance = random.Random(1)
     lengths = [chance.randint(1, 90) for _ in range(200)]
