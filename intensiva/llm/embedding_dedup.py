@@ -58,18 +58,18 @@ class Quantiser:
             rest[:, part] -= book[codes[:, at]]
         return codes.astype(np.uint8), np.sqrt((rest ** 2).sum(1))
 
-    def probes(self, units: np.ndarray, threshold: float, deviations: float) -> np.ndarray:
+    def probes(self, units: np.ndarray, threshold: float) -> np.ndarray:
         """For each vector and list, whether the list may hold a vector that is near enough.
 
         A neighbour at the threshold differs by a vector of known length. The
-        list is left out where that vector would have to point towards its
-        centre by more than ``deviations`` standard deviations of a random one.
+        list is left out only where even one that points straight at its centre
+        would be too short to get there.
         """
         scores = self.scores(units)
         own = scores.argmax(1)
-        apart = np.sqrt(np.maximum(((self.centres[:, None] - self.centres[None]) ** 2).sum(2), 0))
-        reach = np.sqrt(2 - 2 * threshold) * np.minimum(1, deviations / np.sqrt(units.shape[1]))
-        return scores[np.arange(len(units)), own][:, None] - scores <= reach * apart[own] + 1e-9
+        squares = (self.centres ** 2).sum(1)
+        apart = np.sqrt(np.maximum(squares[:, None] + squares - 2 * self.centres @ self.centres.T, 0))
+        return scores[np.arange(len(units)), own][:, None] - scores <= np.sqrt(2 - 2 * threshold) * apart[own] + 1e-7
 
 
 def _matrix(column) -> np.ndarray:
@@ -82,7 +82,7 @@ def _units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors ** 2).sum(1, keepdims=True))
 
 
-def _routed(nodes: DataFrame, quantiser, threshold: float, deviations: float) -> DataFrame:
+def _routed(nodes: DataFrame, quantiser, threshold: float) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, BLOCK):
@@ -90,7 +90,7 @@ def _routed(nodes: DataFrame, quantiser, threshold: float, deviations: float) ->
                 units = _units(_matrix(part.column("vector")))
                 own = quantiser.value.scores(units).argmax(1)
                 codes, error = quantiser.value.encode(units, own)
-                near = quantiser.value.probes(units, threshold, deviations)
+                near = quantiser.value.probes(units, threshold)
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(own, pa.int32()), pa.array([c.tobytes() for c in codes], pa.binary()),
                      pa.array(error, pa.float64()),
@@ -154,7 +154,7 @@ def _usable(vector: Column) -> Column:
 
 
 def near_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.9,
-                 sample_size: int = 20_000, deviations: float = 5.0) -> DataFrame:
+                 sample_size: int = 20_000) -> DataFrame:
     """One row per vector: the id, n_links, component_id, kept.
 
     Ids are whole numbers. Vectors with a cosine of ``threshold`` or more are
@@ -174,10 +174,11 @@ def near_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "emb
                            F.lit(True).alias("kept"))
     usual = nodes.where(F.size("vector") == length.dims)
     drawn = usual.orderBy(F.xxhash64("id"), "id").limit(sample_size).select("vector").toArrow()
-    lists = int(np.clip(np.sqrt(usual.count()), 1, 4096))
+    # Every list that a vector probes gets a copy of it, so lists are as long as one piece of work allows.
+    lists = int(np.clip(usual.count() / BLOCK, 1, 4096))
     quantiser = rows.sparkSession.sparkContext.broadcast(Quantiser(_units(_matrix(drawn.column("vector"))), lists))
 
-    routed = durable(_routed(usual, quantiser, threshold, deviations))
+    routed = durable(_routed(usual, quantiser, threshold))
     members = routed.select("list", "id", "n", "vector", "codes", "error")
     queries = routed.select(F.explode("probes").alias("list"), "id", "n", "vector",
                             F.lit(None).cast("binary").alias("codes"), F.lit(None).cast("double").alias("error"))

@@ -228,6 +228,16 @@ def test_near_vectors_equal_brute_force(spark):
     assert embedding_dedup.near_vectors(none).first().kept
 
 
+def test_near_vectors_that_vary_in_few_directions(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 40)
+    chance = np.random.default_rng(5)
+    vectors = chance.normal(size=(1600, 8)) @ chance.normal(size=(8, 384))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in embedding_dedup.near_vectors(rows).collect()}
+    assert [got[i] for i in range(1600)] == ((unit @ unit.T >= 0.9).sum(1) - 1).tolist()
+
+
 def test_repeated_passages_leave_the_first_and_keep_places(spark, odd, nothing):
     passage = ". ".join(prose(40 + i, 9).capitalize() for i in range(7)) + "."
     rows = [(1, "Alone here. " + passage, ""), (2, prose(90, 30) + ". " + passage + "\nAlone here.", ""), (3, prose(91, 60), "")]
