@@ -89,11 +89,15 @@ class SecretModel:
     """A dictionary of the words around findings, and a forest trained on labelled findings."""
 
     def __init__(self, labelled: DataFrame, most_findings: int = 20_000, words: int = 2000, seed: int = 3):
-        """Fits on at most ``most_findings`` rows (as ``candidates`` makes them, with a 0 or 1 in ``label``)."""
+        """Fits on at most ``most_findings`` rows of each label (as ``candidates`` makes them, with a 0 or 1 in ``label``).
+
+        Each label is drawn by itself, so that rare secrets are all learned from.
+        """
         around = labelled.select(F.explode(F.concat("before", F.array("after"))).alias("word")).where(F.length("word") > 2)
         self.dictionary = [r.word for r in around.groupBy("word").count().orderBy(F.desc("count"), "word").limit(words).collect()]
-        drawn = durable(_features(labelled.where(F.col("label").isin(0, 1)).orderBy(F.xxhash64("id", "value"))
-                                  .limit(most_findings), self.dictionary))
+        false, true = [labelled.where(F.col("label") == label).orderBy(F.xxhash64("id", "value")).limit(most_findings)
+                       for label in (0, 1)]
+        drawn = durable(_features(false.union(true), self.dictionary))
         self.forest: PipelineModel | None = None
         if drawn.select("label").distinct().count() == 2:
             self.forest = Pipeline(stages=[
@@ -103,9 +107,9 @@ class SecretModel:
             ]).fit(drawn)
 
     def judge(self, found: DataFrame) -> DataFrame:
-        """``found`` with the ``probability`` of being a secret; 0 if there was nothing to learn from."""
+        """``found`` with the ``probability`` of being a secret; that of ``label_by_format`` if one label was missing."""
         if self.forest is None:
-            return found.withColumn("probability", F.lit(0.0))
+            return label_by_format(found).select(*found.columns, F.col("label").alias("probability"))
         judged = self.forest.transform(_features(found, self.dictionary))
         return judged.select(*found.columns, vector_to_array("probability")[1].alias("probability"))
 

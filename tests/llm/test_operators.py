@@ -274,3 +274,14 @@ def test_secrets_are_found_and_masked(spark, odd, nothing):
     assert len(clean) == 200 and not any(v and v in clean[i] for i, v in planted.items())
     assert clean[2] == rows[2][1]
     assert secret_scan.scan(odd).count() == 0 and secret_scan.scan(nothing).count() == 0
+
+
+def test_rare_secrets_are_learned_and_lone_ones_found(spark):
+    keys = ["%040x" % random.Random(i).getrandbits(160) for i in range(12)]  # no real credentials
+    rows = [(i, f'{prose(i, 5)} token = "{key}" {prose(i + 50, 5)}', "") for i, key in enumerate(keys)]
+    alone = secret_scan.scan(spark.createDataFrame(rows, DOCS))
+    assert {r.value for r in alone.collect()} == set(keys)
+    rows += [(i, f"{prose(i, 5)} 2020-10-{i} {prose(i + 50, 5)}", "") for i in range(100, 1100)]
+    found = secret_scan.candidates(spark.createDataFrame(rows, DOCS))
+    model = secret_scan.SecretModel(secret_scan.label_by_format(found), most_findings=20)
+    assert {r.value for r in model.judge(found).where("probability >= 0.5").collect()} == set(keys)
