@@ -21,7 +21,9 @@ from intensiva.llm.storage import durable
 #: Up to two words without digits, and the candidate after them.
 _FOUND = r"(?<!\S)(?:[^\s0-9]+[ \t]+){0,2}(?=\S{10})[^\s0-9]*[0-9]\S*"
 _NAME = r"^[\"'(\[{]*([A-Za-z_][A-Za-z_.-]*)[\"']?[=:]+(?=.)"
-_QUOTES = r"^[\"'(\[{<]+|[\"')\]}>.,;:!?]+$"
+#: A value up to its closing quote; without quotes, the marks around it that cannot belong to a key.
+_QUOTED = r"^[(\[{<]*([\"'`])(.+?)\1"
+_MARKS = r"^[\"'`(\[{<*#]+|[^\p{L}0-9+/=_-]+$"
 _KEY_WORDS = ["password", "passwd", "pwd", "secret", "token", "api_key", "apikey", "access_key", "auth"]
 #: Access keys of cloud accounts, tokens of code hosts and of chat and payment services, signed web tokens.
 _KEY_FORMATS = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|xox[abprs]-[0-9A-Za-z-]{10,}|sk_live_[0-9A-Za-z]{24,}|eyJ[\w-]+\.[\w-]+\.[\w-]+)$"
@@ -43,8 +45,10 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             .select("id", "path", "c.*"))
     words = rows.select("*", F.split("found", r"[ \t]+").alias("words"))
     last = F.element_at("words", -1)
+    given = F.regexp_replace(last, _NAME, "")
+    quoted = F.regexp_extract(given, _QUOTED, 2)
     split = words.select("*", F.regexp_extract(last, _NAME, 1).alias("inner"),
-                         F.regexp_replace(F.regexp_replace(last, _NAME, ""), _QUOTES, "").alias("value"))
+                         F.when(quoted != "", quoted).otherwise(F.regexp_replace(given, _MARKS, "")).alias("value"))
     before = F.slice("words", 1, F.size("words") - 1)
     assigned = F.element_at(before, -1).isin("=", ":", ":=") & (F.size(before) > 1)
     outer = F.when((F.size(before) > 0) & assigned, F.get(before, F.size(before) - 2)).otherwise("")

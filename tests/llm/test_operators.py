@@ -285,3 +285,12 @@ def test_rare_secrets_are_learned_and_lone_ones_found(spark):
     found = secret_scan.candidates(spark.createDataFrame(rows, DOCS))
     model = secret_scan.SecretModel(secret_scan.label_by_format(found), most_findings=20)
     assert {r.value for r in model.judge(found).where("probability >= 0.5").collect()} == set(keys)
+
+
+def test_marks_after_a_key_are_no_part_of_it(spark):
+    key = "0123456789abcdef" * 2 + "01234567"  # made up
+    texts = [f'token = "{key}"###', f"token={key}###", f"token: '{key}');//", f'"token":"{key}"}}]']
+    found = secret_scan.label_by_format(secret_scan.candidates(spark.createDataFrame(
+        [(i, "see " + text, "") for i, text in enumerate(texts)], DOCS))).collect()
+    assert sorted((r.id, r.value, r.start) for r in found) == [(i, key, 4 + text.index(key)) for i, text in enumerate(texts)]
+    assert {r.label for r in found if r.id != 2} == {1.0}
