@@ -1,7 +1,7 @@
 """Secrets in texts, with false positives removed by a random forest.
 
 Every sequence of ten or more visible characters with a digit in it is a
-candidate. The forest judges it by its length, by how its characters change
+candidate, and so is whatever is assigned to a word such as password. The forest judges it by its length, by how its characters change
 between letters, digits and marks, by how much of it dictionary words cover, by
 the path it was found in, and by the words around it. It learns from labelled
 findings; where nobody has labelled any, well-known credential formats do.
@@ -25,6 +25,11 @@ _NAME = r"^[\"'(\[{]*([A-Za-z_][A-Za-z_.-]*)[\"']?[=:]+(?=.)"
 _QUOTED = r"^[(\[{<]*([\"'`])(.+?)\1"
 _MARKS = r"^[\"'`(\[{<*#]+|[^\p{L}0-9+/=_-]+$"
 _KEY_WORDS = ["password", "passwd", "pwd", "secret", "token", "api_key", "apikey", "access_key", "auth"]
+#: An assignment to a key word, up to its value; and with the value. One without quotes or digit ends its line, unlike prose.
+_TO_KEY_WORD = rf"(?i)(?<![\w.-])(?:[\w.-]*[_.-])?({'|'.join(_KEY_WORDS)})[\"'`]?[ \t]*(?:=>|:=|[:=])[ \t]*"
+_ASSIGNED = _TO_KEY_WORD + r"(?:\"[^\"\n]+\"|'[^'\n]+'|`[^`\n]+`|(?![\"'`=])(?:(?<==)\S+|[^\s0-9]*[0-9]\S*|\S+(?=[ \t]*(?:\n|$))))"
+#: Assigned values that are no secrets: literals, small numbers, references, calls and blanks to fill in.
+_NO_SECRET = r"(?i)^(none|null|nil|true|false|undefined|[0-9]{1,3}|[*x.]+|[$%<{\[(].*|[\w.]+[(\[].*|\s*)$"
 #: Access keys of cloud accounts, tokens of code hosts and of chat and payment services, signed web tokens.
 _KEY_FORMATS = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|xox[abprs]-[0-9A-Za-z-]{10,}|sk_live_[0-9A-Za-z]{24,}|eyJ[\w-]+\.[\w-]+\.[\w-]+)$"
 STATISTICS = ["length", "changes", "letter_digit", "digits", "upper", "marks", "distinct", "dictionary"]
@@ -41,8 +46,9 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.instr(F.col("text"), found).alias("at")))
     path = F.col(path_col).cast("string") if path_col in docs.columns else F.lit("")
     rows = (docs.select(F.col(id_col).alias("id"), F.coalesce(path, F.lit("")).alias("path"), F.col(text_col).alias("text"))
-            .where(F.col("text").rlike("[0-9]")).select("id", "path", F.explode(around).alias("c"))
-            .select("id", "path", "c.*"))
+            .where(F.col("text").rlike(f"(?i)[0-9]|{'|'.join(_KEY_WORDS)}")))
+    assigned_rows = _assigned(rows)
+    rows = rows.select("id", "path", F.explode(around).alias("c")).select("id", "path", "c.*")
     words = rows.select("*", F.split("found", r"[ \t]+").alias("words"))
     last = F.element_at("words", -1)
     given = F.regexp_replace(last, _NAME, "")
@@ -52,17 +58,37 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     before = F.slice("words", 1, F.size("words") - 1)
     assigned = F.element_at(before, -1).isin("=", ":", ":=") & (F.size(before) > 1)
     outer = F.when((F.size(before) > 0) & assigned, F.get(before, F.size(before) - 2)).otherwise("")
-    return (split.where(F.length("value") >= 8)
+    free = (split.where(F.length("value") >= 8)
             .select("id", "path", "value", (F.col("at") - 1 + F.instr("found", F.col("value")) - 1).alias("start"),
                     F.lower(F.when(F.col("inner") != "", F.col("inner")).otherwise(outer)).alias("name"),
                     F.transform(before, lambda w: F.lower(F.regexp_replace(w, r"[^\p{L}_]+", ""))).alias("before"),
-                    F.lower(F.regexp_extract("rest", r"^\S*\s+(\p{L}+)", 1)).alias("after"))
-            .dropDuplicates(["id", "value"]))
+                    F.lower(F.regexp_extract("rest", r"^\S*\s+(\p{L}+)", 1)).alias("after"), F.lit(False).alias("assigned")))
+    # What is found both ways at one place counts as assigned.
+    row = F.struct("path", "value", "start", "name", "before", "after")
+    places = free.union(assigned_rows).groupBy("id", "start").agg(F.max_by(row, "assigned").alias("c")).select("id", "c.*")
+    return places.groupBy("id", "value").agg(F.min_by(row, "start").alias("c")).select("id", "c.*")
+
+
+def _assigned(texts: DataFrame) -> DataFrame:
+    """The values in ``texts`` (id, path, text) that are assigned to key words, of any length and characters."""
+    matches = F.array_distinct(F.regexp_extract_all("text", F.lit(_ASSIGNED), F.lit(0)))
+    found = (texts.select("id", "path", "text", F.explode(matches).alias("found"))
+             .select("id", "path", "found", F.instr(F.col("text"), F.col("found")).alias("at"),
+                     F.substring(F.col("text"), F.instr(F.col("text"), F.col("found")) + F.length("found"), F.lit(40)).alias("rest"),
+                     F.regexp_extract("found", f"^{_TO_KEY_WORD}[\"'`]?", 0).alias("to"),
+                     F.lower(F.regexp_extract("found", f"^{_TO_KEY_WORD}", 1)).alias("name")))
+    given = F.substring(F.col("found"), F.length("to") + 1, F.length("found"))
+    # Marks may belong to a password, but not to the end of a long key.
+    bare = F.regexp_replace(F.regexp_replace(given, r"[,;)\]}\"'`]+$", ""), r"^([0-9A-Za-z+/_=-]{20,})[^0-9A-Za-z+/_=-]+$", "$1")
+    value = F.when(F.col("to").rlike("[\"'`]$"), F.substring(given, F.lit(1), F.length(given) - 1)).otherwise(bare)
+    return found.select("id", "path", value.alias("value"), (F.col("at") - 1 + F.length("to")).alias("start"), "name",
+                        F.array("name").alias("before"), F.lower(F.regexp_extract("rest", r"^\S*\s+(\p{L}+)", 1)).alias("after"),
+                        F.lit(True).alias("assigned")).where("value != ''")
 
 
 def label_by_format(found: DataFrame) -> DataFrame:
     """``found`` with a ``label``: 1 for known credential formats and assigned keys, else 0."""
-    assigned = F.col("name").isin(_KEY_WORDS) & F.col("value").rlike(r"^[0-9A-Za-z+/_-]{12,}$")
+    assigned = F.col("name").isin(_KEY_WORDS) & ~F.col("value").rlike(_NO_SECRET)
     return found.withColumn("label", (assigned | F.col("value").rlike(_KEY_FORMATS)).cast("double"))
 
 
@@ -134,9 +160,15 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, id_col: str = "doc_
 
 def redact(docs: DataFrame, secrets: DataFrame, id_col: str = "doc_id", text_col: str = "text",
            mask: str = "[secret]") -> DataFrame:
-    """``docs`` with every occurrence of their ``secrets`` replaced by ``mask``; all rows and columns stay."""
+    """``docs`` with every occurrence of their ``secrets`` replaced by ``mask``; all rows and columns stay.
+
+    Secrets of under eight characters are left alone inside longer words.
+    """
     values = secrets.groupBy(id_col).agg(F.sort_array(F.collect_set(F.struct(-F.length("value"), "value"))).alias("_secrets"))
-    masked = F.aggregate("_secrets", F.col(text_col), lambda text, s: F.replace(text, s["value"], F.lit(mask)))
+    masked = F.aggregate("_secrets", F.col(text_col), lambda text, s: F.when(
+        F.length(s["value"]) >= 8, F.replace(text, s["value"], F.lit(mask))).otherwise(F.regexp_replace(
+            text, F.concat(F.lit(r"(?<![\p{L}0-9])\Q"), F.replace(s["value"], F.lit(r"\E"), F.lit(r"\E\\E\Q")),
+                           F.lit(r"\E(?![\p{L}0-9])")), F.lit(mask.replace("\\", r"\\").replace("$", r"\$")))))
     return (docs.join(values, id_col, "left")
             .withColumn(text_col, F.when(F.col("_secrets").isNull(), F.col(text_col)).otherwise(masked))
             .select(*[F.col(f"`{c}`") for c in docs.columns]))

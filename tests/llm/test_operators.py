@@ -293,4 +293,17 @@ def test_marks_after_a_key_are_no_part_of_it(spark):
     found = secret_scan.label_by_format(secret_scan.candidates(spark.createDataFrame(
         [(i, "see " + text, "") for i, text in enumerate(texts)], DOCS))).collect()
     assert sorted((r.id, r.value, r.start) for r in found) == [(i, key, 4 + text.index(key)) for i, text in enumerate(texts)]
-    assert {r.label for r in found if r.id != 2} == {1.0}
+    assert {r.label for r in found} == {1.0}
+
+
+def test_assigned_passwords_of_any_form_are_masked(spark):
+    # Invented passwords.
+    texts = {'password = "open, sesame!" then': "open, sesame!", "DB_PASSWORD=monkey next": "monkey", "pwd: cat\ncatalogue": "cat",
+             "secret = 'a$b'": "a$b", "the secret: always be kind": None, "token = None": None}
+    docs = spark.createDataFrame([(i, text, "") for i, text in enumerate(texts)], DOCS)
+    secrets = secret_scan.label_by_format(secret_scan.candidates(docs)).where("label = 1").withColumnRenamed("id", "doc_id")
+    assert {r.doc_id: r.value for r in secrets.collect()} == {i: v for i, v in enumerate(texts.values()) if v}
+    for row in secrets.collect():
+        assert list(texts)[row.doc_id][row.start:row.start + len(row.value)] == row.value
+    clean = {r.doc_id: r.text for r in secret_scan.redact(docs, secrets).collect()}
+    assert clean[0] == 'password = "[secret]" then' and clean[2] == "pwd: [secret]\ncatalogue" and clean[3] == "secret = '[secret]'"
