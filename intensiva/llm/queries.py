@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from intensiva.llm import (
     byte_bpe, embedding_dedup, exact_dedup, language_mixture, near_dedup, packing, passages,
-    quality_model, secret_scan, sharding)
+    perplexity, quality_model, secret_scan, sharding)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -87,3 +87,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in all documents; values show their first four characters only."""
     found = secret_scan.scan(_table(spark, data_dir, "documents"))
     return found.withColumn("value", F.rpad(F.left("value", F.lit(4)), F.col("length"), F.lit("*")))
+
+
+def perplexity_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document, and whether the rules and its language's band of perplexity keep it."""
+    docs = _table(spark, data_dir, "documents")
+    return perplexity.apply_rules(docs, perplexity.learn_models(docs))
