@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intensiva.llm import (
-    byte_bpe, embedding_dedup, exact_dedup, language_mixture, near_dedup, packing, passages,
+    byte_bpe, collocations, embedding_dedup, exact_dedup, language_mixture, near_dedup, packing, passages,
     perplexity, quality_model, secret_scan, sharding)
 
 
@@ -93,3 +93,8 @@ def perplexity_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document, and whether the rules and its language's band of perplexity keep it."""
     docs = _table(spark, data_dir, "documents")
     return perplexity.apply_rules(docs, perplexity.learn_models(docs))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
