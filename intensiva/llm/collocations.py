@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 from intensiva.llm.storage import durable
 
 #: Words that are worked on at once; a text is never split.
-BLOCK = 1 << 20
+BLOCK = 1 << 19
 #: Bits of the filter for frequent phrases. It may let others through, which are counted in vain.
 FILTER_BITS = 26
 
