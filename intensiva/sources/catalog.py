@@ -9,7 +9,8 @@ keep every other column, including the ``row_ord`` feed position.
 
 from __future__ import annotations
 
-from functools import cached_property
+import csv
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql.window import Window
 
 from intensiva.functions.timeparse import parse_time_text
 from intensiva.sources.schemas import RAW_SCHEMAS, TIME_TEXT_COLUMNS
-from intensiva.sources.versioned import path_exists
+from intensiva.sources.versioned import file_stamps, path_exists
 
 
 class MissingInputError(ValueError):
@@ -32,25 +33,58 @@ def _table_path(spark: SparkSession, folder: str, name: str, fmt: str) -> str:
     raise MissingInputError(f"table {name!r} not found in {folder}")
 
 
-def _with_file_order(df: DataFrame) -> DataFrame:
-    """``df`` with ``row_ord`` in the order of its files and of the rows in them.
+def _csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files of ``path`` by their column names; reads one line of each file."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+    found: dict[tuple[str, ...], list[str]] = {}
+    for file, _, size in file_stamps(spark, path):
+        place = jvm.org.apache.hadoop.fs.Path(file)
+        if not size or place.getName().startswith(("_", ".")):
+            continue
+        stream, codec = place.getFileSystem(conf).open(place), codecs.getCodec(place)
+        lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(
+            codec.createInputStream(stream) if codec else stream, "UTF-8"))
+        header = lines.readLine()
+        lines.close()
+        found.setdefault(tuple(next(csv.reader([header.lstrip("\ufeff")]))), []).append(file)
+    return found
+
+
+def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of all files of ``path`` as text, with their file, split and place in it.
+
+    Each file's own header names its columns, in whatever order they are.
+    """
+    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"),
+             F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("_row")]
+    parts = [spark.read.csv(files, header=True, inferSchema=False, escape='"', multiLine=True).select("*", *place)
+             for files in _csv_headers(spark, path).values()]
+    if not parts:
+        raise MissingInputError(f"no CSV file with a header in {path}")
+    for part in parts[1:]:
+        if set(part.columns) != set(parts[0].columns):
+            odd = ", ".join(sorted(set(part.columns) ^ set(parts[0].columns)))
+            raise MissingInputError(f"files of {path} differ in column(s) {odd}, such as {part.inputFiles()[0]}")
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _with_file_order(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``row_ord`` in the order of their files and of the rows in them.
 
     Each split of a file gets a number by its place; only one row per split is
     ranked, and a split has fewer than 2^33 rows.
     """
-    split = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start")]
-    rows = df.select("*", *split, F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("_row"))
-    numbers = df.select(*split).distinct().withColumn(
+    numbers = rows.select("_file", "_start").distinct().withColumn(
         "_split", F.row_number().over(Window.orderBy("_file", "_start")).cast("long"))
     return (rows.join(numbers, ["_file", "_start"])
-            .withColumn("row_ord", F.col("_split") * (1 << 33) + F.col("_row"))
-            .drop("_file", "_start", "_split", "_row"))
+            .withColumn("row_ord", F.col("_split") * (1 << 33) + F.col("_row")).drop("_split"))
 
 
 def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one table as delivered, under its declared schema.
 
-    Columns are bound by name, never by position. Parquet is read with its
+    Columns are bound by name, never by position, in each file. Parquet is read with its
     own footer types and cast; CSV is read as text and cast, so a value
     that does not fit its type becomes NULL instead of failing the job.
     Texts in CSV may hold line breaks, so each file is read by one task; large
@@ -62,9 +96,10 @@ def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet")
     if fmt == "parquet":
         df = spark.read.parquet(path)
     elif fmt == "csv":
-        df = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=True)
+        df = _read_csv(spark, path)
         if "row_ord" in schema.fieldNames() and "row_ord" not in df.columns:
             df = _with_file_order(df)
+        df = df.drop("_file", "_start", "_row")
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     present = set(df.columns)

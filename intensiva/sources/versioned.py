@@ -30,16 +30,26 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def new_version_path(table_dir: str) -> str:
-    """A fresh, sortable version folder below ``table_dir``."""
+def version_name() -> str:
+    """A fresh name that sorts by time."""
     millis = time.time_ns() // 1_000_000
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(millis // 1000)) + f"{millis % 1000:03d}"
-    return f"{table_dir.rstrip('/')}/{_FOLDER}/{_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def new_version_path(table_dir: str) -> str:
+    """A fresh, sortable version folder below ``table_dir``."""
+    return f"{table_dir.rstrip('/')}/{_FOLDER}/{version_name()}"
 
 
 def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
     """Committed version folders of ``table_dir``, oldest first."""
-    fs, hpath, jvm = _fs(spark, f"{table_dir.rstrip('/')}/{_FOLDER}")
+    return committed_folders(spark, f"{table_dir.rstrip('/')}/{_FOLDER}")
+
+
+def committed_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The committed ones of the version folders right below ``folder``, oldest first."""
+    fs, hpath, jvm = _fs(spark, folder)
     if not fs.exists(hpath):
         return []
     found = []
@@ -83,6 +93,15 @@ def mark_committed(spark: SparkSession, path: str) -> None:
     fs.create(jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS"), True).close()
 
 
+def move_folder(spark: SparkSession, old: str, new: str) -> None:
+    """Rename the folder ``old`` to ``new``, which must not exist."""
+    fs, hpath, jvm = _fs(spark, old)
+    target = jvm.org.apache.hadoop.fs.Path(new)
+    fs.mkdirs(target.getParent())
+    if fs.exists(target) or not fs.rename(hpath, target):
+        raise OSError(f"could not move {old} to {new}")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists in the file system that it names."""
     fs, hpath, _ = _fs(spark, path)

@@ -5,14 +5,15 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from intensiva.functions.quantiles import exact_median
 from intensiva.functions.timeparse import fractional_hours, parse_date_text, parse_datetime_text
 from intensiva.plans import clinical
-from intensiva.sources import versioned
-from intensiva.sources.catalog import read_raw
+from intensiva.sources import csv_io, versioned
+from intensiva.sources.catalog import MissingInputError, read_raw
 from intensiva.streaming import jobs
 
 from tests.conftest import TABLES
@@ -95,3 +96,53 @@ def test_csv_tables_without_a_feed_position_keep_their_order(spark, tiny_dir, tm
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     assert [r.stay_id for r in got] == [r.stay_id for r in stays.select("stay_id").collect()]
+
+
+def test_a_csv_folder_holds_the_newest_table_only(spark, tmp_path):
+    table = str(tmp_path / "out" / "table")
+    schema = "id long, value double, note string"
+    csv_io.write_csv_folder(spark.createDataFrame([(1, 0.1, "a"), (2, None, None)], schema), table)
+    csv_io.write_csv_folder(spark.createDataFrame([(3, 1 / 3, 'b "c", d')], schema), table)
+    plain = spark.read.csv(table, header=True, escape='"')
+    assert [tuple(r) for r in plain.collect()] == [("3", repr(1 / 3), 'b "c", d')]
+    assert pd.concat(pd.read_csv(f) for f in (tmp_path / "out" / "table").glob("*.csv"))["id"].tolist() == [3]
+    got = csv_io.read_csv_folder(spark, table, spark.createDataFrame([], schema).schema)
+    assert [tuple(r) for r in got.collect()] == [(3, 1 / 3, 'b "c", d')]
+
+
+@pytest.mark.parametrize("moves", [0, 1, 2])
+def test_a_csv_write_stopped_midway_leaves_a_whole_table(spark, tmp_path, monkeypatch, moves):
+    table, schema = str(tmp_path / "table"), "id long"
+    rows = [spark.createDataFrame([(n,)], schema) for n in range(3)]
+    csv_io.write_csv_folder(rows[0], table)
+    done, move = [], csv_io.move_folder
+
+    def stops(*args):
+        if len(done) == moves:
+            raise KeyboardInterrupt
+        done.append(move(*args))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(csv_io, "move_folder", stops)
+        if moves < 2:
+            with pytest.raises(KeyboardInterrupt):
+                csv_io.write_csv_folder(rows[1], table)
+        else:
+            csv_io.write_csv_folder(rows[1], table)
+    read = lambda: [r.id for r in csv_io.read_csv_folder(spark, table, rows[0].schema).collect()]
+    assert read() == [0 if moves == 0 else 1]
+    csv_io.write_csv_folder(rows[2], table)
+    assert read() == [2]
+
+
+def test_csv_files_name_their_own_columns(spark, tmp_path):
+    folder = tmp_path / "patients.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text("subject_id,gender,anchor_age,anchor_year,anchor_year_group,dod\n1,F,40,2150,g,\n")
+    (folder / "b.csv").write_text('dod,"anchor_year_group",anchor_year,anchor_age,gender,subject_id\n2151-01-01,h,2151,50,M,2\n')
+    (folder / "empty.csv").write_text("")
+    got = {r.subject_id: (r.gender, r.anchor_age, r.dod) for r in read_raw(spark, str(tmp_path), "patients", "csv").collect()}
+    assert got == {1: ("F", 40, None), 2: ("M", 50, "2151-01-01")}
+    (folder / "c.csv").write_text("subject_id,gender\n3,F\n")
+    with pytest.raises(MissingInputError, match="c.csv"):
+        read_raw(spark, str(tmp_path), "patients", "csv")
