@@ -45,8 +45,8 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Remembers the ids of ``words``; those of letters only are encoded as one text and split at word ends."""
-        plain = [word for word in words if word.isalpha()]
-        others = [word for word in words if not word.isalpha()]
+        plain = [word for word in words if word.lower().isalpha()]
+        others = [word for word in words if not word.lower().isalpha()]
         for at in range(0, len(plain), 5000):
             part = plain[at:at + 5000]
             made = self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0]
@@ -68,11 +68,12 @@ class WordEncoder:
         words = self.words
         if len(words) > self.remembered:
             words.clear()
-        # The tokenizer lower-cases, and takes a mark after a letter as a word of its own.
+        # The tokenizer lower-cases, and takes a mark after a letter as a word of its own. Some
+        # letters, such as \u0130, get a combining mark in lower case, which joins what follows.
         parts = {}
         for word in {word for text in split for word in text if word not in words}:
             stem = word.lower() if word.isascii() else word
-            tail = stem[-1:] if stem[-1:] in (".", ",") and stem[-2:-1].isalpha() else ""
+            tail = stem[-1:] if stem[-1:] in (".", ",") and stem[-2:-1].lower().isalpha() else ""
             parts[word] = (stem[:len(stem) - len(tail)], tail)
         self._learn(list({part for both in parts.values() for part in both if part not in words}))
         for word, (stem, tail) in parts.items():
@@ -164,24 +165,34 @@ def fitness(packing: Packing) -> tuple[int, int]:
     return -len(packing), sum(filled * filled for filled, _ in packing)
 
 
+def fewest(lengths: list[int], capacity: int) -> int:
+    """A number of sequences that no packing can go below."""
+    return max(-(-sum(lengths) // capacity), sum(2 * length > capacity for length in lengths))
+
+
 def evolve(lengths: list[int], elites: list[Packing], capacity: int, seed: int,
-           population: int = 4, generations: int = 12) -> Packing:
-    """The best packing that an island finds from ``elites`` and fresh best-fit packings."""
+           population: int = 10, patience: int = 100) -> Packing:
+    """The best packing that an island finds from ``elites`` and fresh best-fit packings.
+
+    It ends when no fewer sequences are possible, or after ``patience``
+    generations that saved none.
+    """
     chance = random.Random(seed)
-    least = -(-sum(lengths) // capacity)
+    least = fewest(lengths, capacity)
     tribe = list(elites)
     while len(tribe) < population:
-        blur = 0.3 * len(tribe)
+        blur = 0.1 * len(tribe)
         order = sorted(range(len(lengths)), key=lambda p: -lengths[p] * (1 + blur * chance.random()))
         tribe.append(best_fit(lengths, order, [], capacity))
         if len(tribe[-1]) <= least:
             return tribe[-1]
-    for _ in range(generations):
+    idle, best = 0, min(map(len, tribe))
+    while idle < patience and best > least:
         tribe.sort(key=fitness, reverse=True)
-        if len(tribe[0]) <= least:
-            break
         one, other = chance.sample(tribe[:max(2, population // 2 + 1)], 2)
         tribe[-1] = crossover(lengths, one, other, capacity, chance)
+        idle = 0 if len(tribe[-1]) < best else idle + 1
+        best = min(best, len(tribe[-1]))
     return max(tribe, key=fitness)
 
 
