@@ -8,7 +8,6 @@ after the other, and the set with the best penalised likelihood is taken.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +19,8 @@ from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, St
 from intensiva.llm.tasks import map_texts
 
 BUCKETS = 1 << 14
-_LETTER = re.compile(r"[^\W\d_]")
+#: Characters of text that are explained at once.
+BATCH = 400_000
 
 
 def trigram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -114,9 +114,10 @@ def identify_languages(docs: DataFrame, langs: list[str], model: np.ndarray,
     def work(texts: list[str | None]) -> dict:
         out: dict = {"lang_pred": ["und"] * len(texts), "score": [0.0] * len(texts),
                      "languages": [[] for _ in texts]}
-        known = [i for i, text in enumerate(texts) if langs and text and _LETTER.search(text)]
-        for at in range(0, len(known), 200):
-            part = known[at:at + 200]
+        known = [i for i, text in enumerate(texts) if langs and text and any(map(str.isalpha, text))]
+        # A text has at most as many different trigrams as there are buckets.
+        ends = np.cumsum([min(len(texts[i]), BUCKETS) for i in known])
+        for part in np.split(known, np.flatnonzero(np.diff(ends // BATCH)) + 1) if known else ():
             for i, share in zip(part, mixtures([texts[i] for i in part], shared.value)):
                 top = int(share.argmax())
                 out["lang_pred"][i], out["score"][i] = langs[top], min(1.0, float(share[top]))
