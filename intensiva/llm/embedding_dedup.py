@@ -28,7 +28,8 @@ def _centres(points: np.ndarray, k: int, rounds: int, seed: int) -> np.ndarray:
     """At most ``k`` centres of ``points`` by Lloyd's method."""
     centres = np.random.default_rng(seed).permutation(np.unique(points, axis=0))[:k]
     for _ in range(rounds):
-        nearest = (points @ centres.T - (centres ** 2).sum(1) / 2).argmax(1)
+        nearest = np.concatenate([(points[at:at + BLOCK] @ centres.T - (centres ** 2).sum(1) / 2).argmax(1)
+                                  for at in range(0, len(points), BLOCK)])
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest, points)
         counts = np.bincount(nearest, minlength=len(centres))[:, None]
@@ -41,7 +42,10 @@ class Quantiser:
 
     def __init__(self, sample: np.ndarray, lists: int, width: int = 8, rounds: int = 6):
         self.centres = _centres(sample, lists, rounds, 1)
-        rest = sample - self.centres[self.scores(sample).argmax(1)]
+        squares = (self.centres ** 2).sum(1)
+        self.apart = np.sqrt(np.maximum(squares[:, None] + squares - 2 * self.centres @ self.centres.T, 0))
+        own = np.concatenate([self.scores(sample[at:at + BLOCK]).argmax(1) for at in range(0, len(sample), BLOCK)])
+        rest = sample - self.centres[own]
         self.parts = np.array_split(np.arange(sample.shape[1]), max(1, sample.shape[1] // width))
         self.books = [_centres(rest[:, part], 256, rounds, 2) for part in self.parts]
 
@@ -67,9 +71,8 @@ class Quantiser:
         """
         scores = self.scores(units)
         own = scores.argmax(1)
-        squares = (self.centres ** 2).sum(1)
-        apart = np.sqrt(np.maximum(squares[:, None] + squares - 2 * self.centres @ self.centres.T, 0))
-        return scores[np.arange(len(units)), own][:, None] - scores <= np.sqrt(2 - 2 * threshold) * apart[own] + 1e-7
+        lead = scores[np.arange(len(units)), own][:, None] - scores
+        return lead <= np.sqrt(2 - 2 * threshold) * self.apart[own] + 1e-7
 
 
 def _matrix(column) -> np.ndarray:
@@ -153,32 +156,14 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def near_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.9,
-                 sample_size: int = 20_000) -> DataFrame:
-    """One row per vector: the id, n_links, component_id, kept.
-
-    Ids are whole numbers. Vectors with a cosine of ``threshold`` or more are
-    linked; ``n_links`` counts the others that a vector is linked with,
-    ``component_id`` is the smallest id that links lead to, and that vector is
-    kept. Vectors that are null, empty, zero or not finite, and those of another
-    length than most, are linked with nothing. The quantiser is fitted on at most
-    ``sample_size`` distinct vectors; all vectors are indexed and searched.
-    """
-    vector = F.col(vector_col).cast("array<double>")
-    given = rows.select(F.col(id_col).cast("long").alias("id"), F.when(_usable(vector), vector).alias("vector"))
-    nodes = durable(given.where("vector is not null").groupBy("vector")
-                    .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")))
-    length = nodes.groupBy(F.size("vector").alias("dims")).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "dims").first()
-    if length is None:
-        return rows.select(id_col, F.lit(0).cast("long").alias("n_links"), F.col(id_col).alias("component_id"),
-                           F.lit(True).alias("kept"))
-    usual = nodes.where(F.size("vector") == length.dims)
-    drawn = usual.orderBy(F.xxhash64("id"), "id").limit(sample_size).select("vector").toArrow()
+def _found(nodes: DataFrame, threshold: float, sample_size: int) -> DataFrame:
+    """Links between ``nodes`` (id, n, vector), whose vectors are equally long, as ``_searched`` tells them."""
+    drawn = nodes.orderBy(F.xxhash64("id"), "id").limit(sample_size).select("vector").toArrow()
     # Every list that a vector probes gets a copy of it, so lists are as long as one piece of work allows.
-    lists = int(np.clip(usual.count() / BLOCK, 1, 4096))
-    quantiser = rows.sparkSession.sparkContext.broadcast(Quantiser(_units(_matrix(drawn.column("vector"))), lists))
+    lists = int(np.clip(nodes.count() / BLOCK, 1, 4096))
+    quantiser = nodes.sparkSession.sparkContext.broadcast(Quantiser(_units(_matrix(drawn.column("vector"))), lists))
 
-    routed = durable(_routed(usual, quantiser, threshold))
+    routed = durable(_routed(nodes, quantiser, threshold))
     members = routed.select("list", "id", "n", "vector", "codes", "error")
     queries = routed.select(F.explode("probes").alias("list"), "id", "n", "vector",
                             F.lit(None).cast("binary").alias("codes"), F.lit(None).cast("double").alias("error"))
@@ -193,7 +178,29 @@ def near_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "emb
         return met.select(F.xxhash64(*pair).alias("key"), "list", "id", "n", "vector", "codes", "error")
 
     meeting = side_by_side(dealt(members, "parts", "asking").union(dealt(queries, "asking", "parts")))
-    found = durable(meeting.mapInArrow(_searched(quantiser, threshold), "a long, b long, n long"))
+    return durable(meeting.mapInArrow(_searched(quantiser, threshold), "a long, b long, n long"))
+
+
+def near_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.9,
+                 sample_size: int = 20_000) -> DataFrame:
+    """One row per vector: the id, n_links, component_id, kept.
+
+    Ids are whole numbers. Vectors with a cosine of ``threshold`` or more are
+    linked; ``n_links`` counts the others that a vector is linked with,
+    ``component_id`` is the smallest id that links lead to, and that vector is
+    kept. Vectors that are null, empty, zero or not finite are linked with
+    nothing. Vectors of different lengths have no cosine; each length is
+    searched by itself. Its quantiser is fitted on at most ``sample_size``
+    distinct vectors; all vectors are indexed and searched.
+    """
+    vector = F.col(vector_col).cast("array<double>")
+    given = rows.select(F.col(id_col).cast("long").alias("id"), F.when(_usable(vector), vector).alias("vector"))
+    nodes = durable(given.where("vector is not null").groupBy("vector")
+                    .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")))
+    lengths = nodes.groupBy(F.size("vector").alias("size")).count().where("count > 1").orderBy("size").collect()
+    found = nodes.select(F.col("id").alias("a"), F.col("id").alias("b"), F.lit(0).cast("long").alias("n")).limit(0)
+    for length in lengths:
+        found = found.union(_found(nodes.where(F.size("vector") == length.size), threshold, sample_size))
     counts = found.where("b is null").groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("links"))
     components = connected_components(found.where("b is not null").select("a", "b")).withColumnRenamed("node", "first")
     copies = nodes.select("vector", F.col("id").alias("first"), "n")
