@@ -30,6 +30,11 @@ _TO_KEY_WORD = rf"(?i)(?<![\w.-])(?:[\w.-]*[_.-])?({'|'.join(_KEY_WORDS)})[\"'`]
 _ASSIGNED = _TO_KEY_WORD + r"(?:\"[^\"\n]+\"|'[^'\n]+'|`[^`\n]+`|(?![\"'`=])(?:(?<==)\S+|[^\s0-9]*[0-9]\S*|\S+(?=[ \t]*(?:\n|$))))"
 #: Assigned values that are no secrets: literals, small numbers, references, calls and blanks to fill in.
 _NO_SECRET = r"(?i)^(none|null|nil|true|false|undefined|[0-9]{1,3}|[*x.]+|[$%<{\[(].*|[\w.]+[(\[].*|\s*)$"
+#: Words that settings give instead of a secret.
+_SETTINGS = ["required", "optional", "basic", "bearer", "digest", "enabled", "disabled", "default", "string", "text",
+             "hidden", "yes", "no", "on", "off", "change", "reset", "forgot", "missing", "invalid", "expired"]
+#: People choose passwords of any form; the other key words name generated values, which are long and hold a digit.
+_CHOSEN = ["password", "passwd", "pwd", "secret"]
 #: Access keys of cloud accounts, tokens of code hosts and of chat and payment services, signed web tokens.
 _KEY_FORMATS = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|xox[abprs]-[0-9A-Za-z-]{10,}|sk_live_[0-9A-Za-z]{24,}|eyJ[\w-]+\.[\w-]+\.[\w-]+)$"
 STATISTICS = ["length", "changes", "letter_digit", "digits", "upper", "marks", "distinct", "dictionary"]
@@ -87,8 +92,10 @@ def _assigned(texts: DataFrame) -> DataFrame:
 
 
 def label_by_format(found: DataFrame) -> DataFrame:
-    """``found`` with a ``label``: 1 for known credential formats and assigned keys, else 0."""
-    assigned = F.col("name").isin(_KEY_WORDS) & ~F.col("value").rlike(_NO_SECRET)
+    """``found`` with a ``label``: 1 for known credential formats, assigned passwords and keys, else 0."""
+    generated = F.col("value").rlike("^(?=.*[0-9])(?=.*\\p{L}).{8,}$") | F.col("value").rlike("^[0-9]{16,}$")
+    assigned = (F.col("name").isin(_KEY_WORDS) & (F.col("name").isin(_CHOSEN) | generated)
+                & ~F.col("value").rlike(_NO_SECRET) & ~F.lower("value").isin(_SETTINGS))
     return found.withColumn("label", (assigned | F.col("value").rlike(_KEY_FORMATS)).cast("double"))
 
 
