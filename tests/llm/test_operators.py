@@ -132,6 +132,44 @@ def test_crossover_keeps_every_piece():
     assert all(filled == sum(lengths[p] for p in held) <= 100 for filled, held in child)
 
 
+def test_ids_equal_the_library_for_odd_letters_and_marks():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    chance, library = random.Random(1), Tokenizer.from_file(file)
+    with open(file, encoding="utf-8") as definition:
+        encoder = packing.WordEncoder(definition.read())
+    parts = [*"abcXYZ\u0130ıßéÉ.,.,' 123½ǅ\u0301\u0307\n\t-ΣςŁ中文\U0001F600", "AL\u0130", "Ali.", "the", ". ", "  "]
+    texts = ["".join(chance.choices(parts, k=chance.randint(0, 25))) for _ in range(20_000)]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
+def test_evolution_beats_best_fit():
+    chance = random.Random(1)
+    lengths = [chance.randint(500, 900) for _ in range(2000)]
+    best = packing.best_fit(lengths, sorted(range(2000), key=lambda piece: -lengths[piece]), [], 2048)
+    evolved = packing.evolve(lengths, [], 2048, seed=3)
+    assert packing.fewest(lengths, 2048) <= len(evolved) < len(best) - 5
+    assert sorted(piece for _, held in evolved for piece in held) == list(range(2000))
+
+
+@pytest.mark.parametrize("lengths", [[6, 5, 4, 3, 3, 3], [7, 6, 5, 4, 3, 3, 2], [9, 9, 1, 1], [5] * 5, [10], [8, 7, 6, 5, 4, 3, 2, 1]])
+def test_small_packings_are_the_best_possible(lengths):
+    def least(room: tuple, rest: list[int]) -> int:
+        if not rest:
+            return len(room)
+        tries = {tuple(sorted([*room[:at], free - rest[0], *room[at + 1:]])) for at, free in enumerate(room) if free >= rest[0]}
+        return min(least(one, rest[1:]) for one in {*tries, (*room, 10 - rest[0])})
+
+    assert len(packing.evolve(lengths, [], 10, seed=1)) == least((), lengths)
+
+
+def test_texts_without_letters_have_no_language(spark):
+    docs = spark.createDataFrame([(1, "½"), (2, "²"), (3, "12 -- ٣"), (4, "ab ba"), (5, "½ ab")], "doc_id long, text string")
+    langs, model = language_mixture.learn_languages(spark.createDataFrame([("ab ba ab", "xx")], "text string, lang string"))
+    got = {r.doc_id: r.lang_pred for r in language_mixture.identify_languages(docs, langs, model).collect()}
+    assert got == {1: "und", 2: "und", 3: "und", 4: "xx", 5: "xx"}
+
+
 def test_languages_and_their_mixture(spark, odd, nothing):
     kinds = {"xx": "ba ko ri tu mel", "yy": "schn ört üb ach ei", "zz": "qui vez llo ñan jar"}
     rows = [(i, prose(i, 150, kinds[lang]), lang) for i, lang in enumerate(list(kinds) * 30)]
@@ -238,6 +276,46 @@ def test_near_vectors_that_vary_in_few_directions(spark, monkeypatch):
     assert [got[i] for i in range(1600)] == ((unit @ unit.T >= 0.9).sum(1) - 1).tolist()
 
 
+def test_vectors_of_each_length_are_searched(spark):
+    rows = [(1, [1.0, 0.01, 0.0]), (2, [1.0, 0.0, 0.0]), *[(n, np.eye(6)[n - 3].tolist()) for n in range(3, 9)],
+            (20, [0.0, 5.0, 0.0]), (21, [2.0]), (22, [1.0, 0.0, 0.0, 0.0, 0.0, 0.0])]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.near_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert got == {n: (0, n) for n, _ in rows} | {1: (1, 1), 2: (1, 1), 3: (1, 3), 22: (1, 3)}
+
+
+def test_repeated_lines_equal_plain_counting(spark):
+    chance = random.Random(9)
+    lines = [prose(n, chance.randint(1, 12)) for n in range(60)]
+    rows = []
+    for doc in range(150):
+        text = [chance.choice(lines) if chance.random() < .3 else prose(1000 + 99 * doc + n, 6) for n in range(chance.randint(0, 9))]
+        rows.append((doc, "\n".join(text + ["Thank you"] * (doc % 3 == 0)), ""))
+    rows += [rows[20], rows[20], (None, rows[7][1], "")]
+    first = {}
+    for doc, text, _ in rows:
+        for line in text.lower().split("\n"):
+            if doc is not None:
+                first[line] = min(first.get(line, doc), doc)
+    want = set()
+    for doc, text, _ in rows:
+        at, seen, run = 0, set(), None
+        for line in [*text.split("\n"), ""]:
+            key = line.lower()
+            if line and (key in seen or doc is not None and first[key] < doc):
+                known = first.get(key, doc)
+                run = (run[0], at + len(line), run[2] + len(key.split()), min(run[3], known)) if run else (
+                    at, at + len(line), len(key.split()), known)
+            elif run:
+                want.add((doc, run[0], run[1] - run[0], run[2], run[3]))
+                run = None
+            seen.add(key)
+            at += len(line) + 1
+    got = passages.repeated_spans(spark.createDataFrame(rows, DOCS).repartition(4))
+    assert {tuple(r) for r in got.collect()} == want and len(want) > 100
+    assert passages.repeated_spans(spark.createDataFrame(rows, DOCS), min_words=9).where("words < 9").count() == 0
+
+
 def test_repeated_passages_leave_the_first_and_keep_places(spark, odd, nothing):
     passage = ". ".join(prose(40 + i, 9).capitalize() for i in range(7)) + "."
     rows = [(1, "Alone here. " + passage, ""), (2, prose(90, 30) + ". " + passage + "\nAlone here.", ""), (3, prose(91, 60), "")]
@@ -249,7 +327,8 @@ def test_repeated_passages_leave_the_first_and_keep_places(spark, odd, nothing):
     cleaned = {r.doc_id: r for r in passages.remove_spans(docs, spans).collect()}
     assert cleaned[2].text == prose(90, 30) + ". " and cleaned[2].removed[0].start == span.start
     assert cleaned[1].text == rows[0][1] and cleaned[3].text == rows[2][1]
-    assert passages.repeated_spans(odd).count() == 0 and passages.repeated_spans(nothing).count() == 0
+    assert [tuple(r) for r in passages.repeated_spans(odd).collect()] == [(5, 0, 7, 2, 4)]
+    assert passages.repeated_spans(nothing).count() == 0
 
 
 def test_secrets_are_found_and_masked(spark, odd, nothing):
@@ -299,7 +378,8 @@ def test_marks_after_a_key_are_no_part_of_it(spark):
 def test_assigned_passwords_of_any_form_are_masked(spark):
     # Invented passwords.
     texts = {'password = "open, sesame!" then': "open, sesame!", "DB_PASSWORD=monkey next": "monkey", "pwd: cat\ncatalogue": "cat",
-             "secret = 'a$b'": "a$b", "the secret: always be kind": None, "token = None": None}
+             "secret = 'a$b'": "a$b", "the secret: always be kind": None, "token = None": None,
+             "max_token = 4096": None, "password: required": None, "auth = basic": None}
     docs = spark.createDataFrame([(i, text, "") for i, text in enumerate(texts)], DOCS)
     secrets = secret_scan.label_by_format(secret_scan.candidates(docs)).where("label = 1").withColumnRenamed("id", "doc_id")
     assert {r.doc_id: r.value for r in secrets.collect()} == {i: v for i, v in enumerate(texts.values()) if v}
