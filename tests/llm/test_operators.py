@@ -313,7 +313,14 @@ def test_repeated_lines_equal_plain_counting(spark):
             at += len(line) + 1
     got = passages.repeated_spans(spark.createDataFrame(rows, DOCS).repartition(4))
     assert {tuple(r) for r in got.collect()} == want and len(want) > 100
-    assert passages.repeated_spans(spark.createDataFrame(rows, DOCS), min_words=9).where("words < 9").count() == 0
+
+
+def test_common_words_within_a_new_line_are_no_repetition(spark):
+    rows = [(1, "So it is. One more thing.", ""), (2, "So it is. Another day.\nSo it is.", ""), (3, "First. So it is.", "")]
+    docs = spark.createDataFrame(rows, DOCS)
+    assert [tuple(r) for r in passages.repeated_spans(docs).collect()] == [(2, 23, 9, 3, 1)]
+    every = {tuple(r)[:3] for r in passages.repeated_spans(docs, min_words=0).collect()}
+    assert every == {(2, 0, 9), (2, 23, 9), (3, 7, 9)}
 
 
 def test_repeated_passages_leave_the_first_and_keep_places(spark, odd, nothing):
