@@ -5,17 +5,10 @@ that minimises ``0.5 * (|w|^2 + b^2) + C * sum_i s_i * logloss_i``, so the
 intercept is penalised like every weight. Rows stay on the executors; only
 per-feature statistics and the coefficients reach the driver.
 
-Fit (default): Newton steps, each one aggregation of the loss, gradient
-and Hessian over the training rows (the Hessian is (d+1)^2 for d
-features), solved on the driver; about ten passes reach the optimum.
-
-Fit (``solver="mllib"``): MLlib's ``LogisticRegression`` without its own
-(unpenalised) intercept, on the scaled features plus a bias column, with
-``regParam = 1 / (C * sum_i s_i)`` and no standardisation, which is the
-objective above divided by ``C * sum_i s_i``. MLlib leaves the weight of a
-constant column at zero, so every other training row is rewritten from
-``(z, 1, y)`` to ``(-z, -1, 1 - y)``: the log-loss of such a row is
-unchanged, and the bias column is no longer constant.
+Fit: Newton steps, each one aggregation of the loss, gradient and Hessian
+over the training rows (the Hessian is (d+1)^2 for d features), solved on
+the driver; about ten passes reach the optimum, where MLlib's L-BFGS needs
+dozens and leaves the intercept unpenalised.
 """
 
 from __future__ import annotations
@@ -28,9 +21,7 @@ import numpy as np
 import pandas as pd
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -277,14 +268,10 @@ def _scoring_sql(prep: Preprocessing, coefficients: dict[str, float], intercept:
 
 
 def fit_model(train: DataFrame, features: list[str], c_penalty: float = C_PENALTY,
-              solver: str = "newton", max_iter: int = 1000) -> LinearModel:
+              max_iter: int = 1000) -> LinearModel:
     """Fit imputer, scaler, class weights and the penalised weighted logistic model.
 
-    ``train`` needs ``subject_id``, ``target`` and the features; the
-    ``"mllib"`` solver also needs ``rank`` (position within the class),
-    whose parity chooses the rows rewritten with flipped signs. Both solvers
-    reach the same unique optimum; ``"newton"`` needs a handful of passes
-    over the rows where L-BFGS needs a few dozen.
+    ``train`` needs ``target`` and the features.
     """
     train = train.cache()
     prep = fit_preprocessing(train, features)
@@ -294,39 +281,15 @@ def fit_model(train: DataFrame, features: list[str], c_penalty: float = C_PENALT
     weights = balanced_weights(train)
     weighted = train.join(F.broadcast(weights.select(LABEL, "weight")), LABEL)
     scaled = scale.transform(impute.transform(weighted))
-    if solver == "newton":
-        rows = scaled.select(
-            F.array(*[F.col(c) for c in z_cols], F.col("_bias")).alias("_x"),
-            F.col(LABEL).cast("double").alias("_y"), F.col("weight").alias("_s")).cache()
-        coefs = newton_solve(rows, len(z_cols) + 1, c_penalty, max_iter)
-        rows.unpersist()
-        weights_by_name = dict(zip(prep.features, coefs[:-1]))
-        scorer = SQLTransformer(statement=_scoring_sql(prep, weights_by_name, coefs[-1]))
-        train.unpersist()
-        return LinearModel(prep, weights_by_name, coefs[-1],
-                           PipelineModel(stages=[impute, scale, scorer]))
-    if solver != "mllib":
-        raise ValueError(f"unknown solver {solver!r}")
-    assemble = VectorAssembler(inputCols=z_cols + ["_bias"], outputCol="_features")
-    prepared = assemble.transform(scaled)
-    flip = (F.col("rank") % 2) == 0
-    vec = vector_to_array("_features")
-    rows = prepared.select(
-        F.when(flip, 1 - F.col(LABEL)).otherwise(F.col(LABEL)).cast("double").alias("_label"),
-        "weight",
-        F.when(flip, F.transform(vec, lambda v: -v)).otherwise(vec).alias("_arr"))
-    rows = rows.select("_label", "weight", array_to_vector("_arr").alias("_features"))
-    total_weight = rows.agg(F.sum("weight")).collect()[0][0] or 1.0
-    lr = LogisticRegression(
-        featuresCol="_features", labelCol="_label", weightCol="weight",
-        fitIntercept=False, standardization=False, elasticNetParam=0.0,
-        regParam=1.0 / (c_penalty * total_weight), maxIter=max_iter, tol=1e-12,
-        family="binomial")
-    fitted = lr.fit(rows)
-    coefs = fitted.coefficients.toArray().tolist()
+    rows = scaled.select(
+        F.array(*[F.col(c) for c in z_cols], F.col("_bias")).alias("_x"),
+        F.col(LABEL).cast("double").alias("_y"), F.col("weight").alias("_s")).cache()
+    coefs = newton_solve(rows, len(z_cols) + 1, c_penalty, max_iter)
+    rows.unpersist()
     train.unpersist()
-    pipeline = PipelineModel(stages=[impute, scale, assemble, fitted])
-    return LinearModel(prep, dict(zip(prep.features, coefs[:-1])), coefs[-1], pipeline)
+    weights_by_name = dict(zip(prep.features, coefs[:-1]))
+    scorer = SQLTransformer(statement=_scoring_sql(prep, weights_by_name, coefs[-1]))
+    return LinearModel(prep, weights_by_name, coefs[-1], PipelineModel(stages=[impute, scale, scorer]))
 
 
 def score(model: LinearModel, rows: DataFrame) -> DataFrame:
@@ -338,10 +301,9 @@ def score(model: LinearModel, rows: DataFrame) -> DataFrame:
 
 
 def score_with_pipeline(pipeline: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Apply a stored pipeline: its margin column, or the classifier's raw score."""
-    out = pipeline.transform(rows)
-    m = F.col("margin") if "margin" in out.columns else vector_to_array("rawPrediction")[1]
-    return out.select(
+    """Apply a stored pipeline."""
+    m = F.col("margin")
+    return pipeline.transform(rows).select(
         SID, m.alias("margin"), (1.0 / (1.0 + F.exp(-m))).alias("probability"),
         (m > 0).cast("int").alias("prediction"))
 

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intensiva.operators import (
-    adjustment, cohorts, courses, diagnoses, features, quality, refresh, summaries, treatments)
+    adjustment, cohorts, courses, diagnoses, features, pathways, quality, refresh, summaries,
+    treatments)
 from intensiva.plans.ingest import ingest
 from intensiva.session import work_path, work_root
 from intensiva.sources.catalog import clinical_tables
@@ -326,6 +327,24 @@ def patient_event_timeline(spark: SparkSession, data_dir: str, out_dir: str | No
     return read_latest(spark, out_dir)
 
 
+def last_labs_before_icu(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return pathways.last_labs_before_icu(t.icustays, t.labevents)
+
+
+def hospital_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return pathways.hospital_readmissions(t.admissions, t.icustays)
+
+
+def care_unit_paths(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write how often units follow each other, and return what to expect from each unit."""
+    out_dir = out_dir or work_path(spark, data_dir, "unit_transitions")
+    t = _t(spark, data_dir)
+    write_version(pathways.unit_transitions(t.admissions, t.icustays).coalesce(1), out_dir)
+    return pathways.care_unit_paths(read_latest(spark, out_dir))
+
+
 # ---------------------------------------------------------------- data quality
 
 def ingest_clinical_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

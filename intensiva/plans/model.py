@@ -18,10 +18,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from intensiva.operators import courses
 from intensiva.operators import model as M
 from intensiva.operators.features import MODEL_FEATURES
 from intensiva.plans.clinical import build_feature_table
 from intensiva.session import work_path, work_root
+from intensiva.sources.catalog import clinical_tables
 from intensiva.sources.versioned import (
     file_stamps, latest_version, mark_committed, new_version_path, read_latest, write_version)
 
@@ -212,7 +214,7 @@ def fold_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- stored model
 
 def save_model(spark: SparkSession, fit: M.LinearModel, model_dir: str) -> str:
-    """Store the fitted imputer, scaler, assembler and classifier as a new
+    """Store the fitted imputer, scaler and scorer as a new
     committed version of ``model_dir``."""
     path = new_version_path(model_dir)
     fit.pipeline.write().save(path)
@@ -229,20 +231,25 @@ def _model_dir(spark: SparkSession, data_dir: str) -> str:
     return work_path(spark, data_dir, "model")
 
 
-def model_save(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the fitted model, load it back, check that the loaded pipeline
-    scores every feature table row exactly as the fitted model does, and
-    report what the stored stages hold: per feature the fill value, mean,
-    scale and weight, and the intercept."""
-    tr = training(spark, data_dir)
-    path = save_model(spark, tr.model, _model_dir(spark, data_dir))
-    loaded = M.score_with_pipeline(PipelineModel.load(path), tr.table).select(
+def check_stored_model(path: str, fit: M.LinearModel, table: DataFrame) -> None:
+    """An error unless the model stored at ``path`` scores each row of ``table`` as ``fit`` does."""
+    stored = M.score_with_pipeline(PipelineModel.load(path), table).select(
         M.SID, F.col("margin").alias("_loaded"))
-    fitted = M.score(tr.model, tr.table).select(M.SID, "margin")
-    gap = fitted.join(loaded, M.SID).agg(
+    fitted = M.score(fit, table).select(M.SID, "margin")
+    gap = fitted.join(stored, M.SID).agg(
         F.max(F.abs(F.col("margin") - F.col("_loaded")))).collect()[0][0]
     if gap is not None and gap > 1e-9:
         raise RuntimeError(f"stored model scores differ from the fitted model by {gap}")
+
+
+def model_save(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the fitted model, check that the stored pipeline scores every
+    feature table row as the fitted model does, and report what the stored
+    stages hold: per feature the fill value, mean, scale and weight, and the
+    intercept."""
+    tr = training(spark, data_dir)
+    path = save_model(spark, tr.model, _model_dir(spark, data_dir))
+    check_stored_model(path, tr.model, tr.table)
     prep = tr.model.prep
     rows = [(f, float(prep.medians[f]), float(prep.means[f]), float(prep.scale(f)),
              float(tr.model.coefficients[f])) for f in prep.features]
@@ -282,3 +289,46 @@ def score_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     write_version(scored, out)
     return read_latest(spark, out)
 
+
+
+# ---------------------------------------------------------------- first ICU day
+
+FIRST_DAY_FEATURES = ["heart_rate_min", "heart_rate_max", "respiratory_rate_min", "respiratory_rate_max",
+                      "lactate_max", "creatinine_max", "bilirubin_total_max", "gender", "anchor_age"]
+
+
+def first_day_rows(patients: DataFrame, admissions: DataFrame, icustays: DataFrame,
+                   labevents: DataFrame, chartevents: DataFrame) -> DataFrame:
+    """Stays of a day or more with their first day's measurements and ``target``, death in hospital."""
+    died = admissions.groupBy(M.SID, "hadm_id").agg(F.max("hospital_expire_flag").alias(M.LABEL))
+    long = icustays.where(F.col("outtime") >= F.col("intime") + F.expr("INTERVAL 24 HOURS"))
+    people = patients.select(M.SID, "anchor_age", F.when(F.col("gender") == "M", 1).when(
+        F.col("gender") == "F", 0).alias("gender"))
+    return (courses.first_day_features(long, labevents, chartevents).dropDuplicates(["stay_id"])
+            .join(died, [M.SID, "hadm_id"]).join(people, M.SID, "left"))
+
+
+def patient_split(rows: DataFrame, test_fraction: float = M.TEST_FRACTION) -> DataFrame:
+    """``rows`` with ``test``: whether their patient, with all rows, is held out."""
+    patients = rows.select(M.SID).distinct().withColumn(M.LABEL, F.lit(0))
+    quota = M.test_quotas({0: patients.count()}, test_fraction).get(0, 0)
+    ranked = M.class_ranks(patients)
+    return rows.join(ranked.select(M.SID, (F.col("rank") <= quota).alias("test")), M.SID)
+
+
+def train_first_day_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of death in hospital of held-out stays, from measurements of the first ICU day.
+
+    Writes the model, and the report and confusion matrix of the held-out stays.
+    """
+    t = clinical_tables(spark, data_dir)
+    work_root(spark)
+    rows = patient_split(first_day_rows(
+        t.patients, t.admissions, t.icustays, t.labevents, t.chartevents).checkpoint()).checkpoint()
+    fit = M.fit_model(rows.where(~F.col("test")), FIRST_DAY_FEATURES)
+    save_model(spark, fit, work_path(spark, data_dir, "first_day_model"))
+    scored = M.score(fit, rows.where("test")).checkpoint()
+    out = work_path(spark, data_dir, "first_day_reports")
+    write_version(M.classification_report(scored), os.path.join(out, "classification_report"))
+    write_version(M.confusion_matrix(scored), os.path.join(out, "confusion_matrix"))
+    return scored.select("stay_id", M.SID, F.col(M.LABEL).cast("int").alias("died"), "probability", "prediction")

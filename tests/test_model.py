@@ -57,11 +57,10 @@ def _newton_reference(z, y, s, c):
     return beta
 
 
-@pytest.mark.parametrize("solver", ["newton", "mllib"])
-def test_fit_matches_penalised_objective(spark, solver):
+def test_fit_matches_penalised_objective(spark):
     table = _table(spark)
     ranked = table.join(M.class_ranks(table).select("subject_id", "rank"), "subject_id")
-    fit = M.fit_model(ranked, ["a", "b", "c"], solver=solver)
+    fit = M.fit_model(ranked, ["a", "b", "c"])
     pdf = ranked.select("target", *[fit.prep.z(f).alias(f) for f in fit.prep.features]).toPandas()
     z = np.c_[pdf[fit.prep.features].to_numpy(), np.ones(len(pdf))]
     y = pdf["target"].to_numpy().astype(float)
@@ -69,7 +68,7 @@ def test_fit_matches_penalised_objective(spark, solver):
     s = np.where(y == 1, n / (2 * n1), n / (2 * (n - n1)))
     expected = _newton_reference(z, y, s, 0.1)
     got = np.array([fit.coefficients[f] for f in fit.prep.features] + [fit.intercept])
-    assert np.max(np.abs(got - expected)) < (1e-9 if solver == "newton" else 1e-5)
+    assert np.max(np.abs(got - expected)) < 1e-9
 
 
 def test_metrics_are_zero_when_undefined(spark):

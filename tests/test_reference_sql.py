@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from intensiva.operators import (
-    cohorts_sql, courses_sql, diagnoses_sql, features_sql, quality_sql, summaries_sql,
+    cohorts_sql, courses_sql, diagnoses_sql, features_sql, pathways_sql, quality_sql, summaries_sql,
     treatments_sql)
 from intensiva.plans import clinical
 from intensiva.streaming import jobs as streams
@@ -56,6 +56,8 @@ CASES = [
     (clinical.ventilation_hours_per_stay, courses_sql.VENTILATION_HOURS_PER_STAY_SQL),
     (clinical.icu_survival_curve, courses_sql.ICU_SURVIVAL_CURVE_SQL),
     (clinical.patient_event_timeline, courses_sql.PATIENT_EVENT_TIMELINE_SQL),
+    (clinical.last_labs_before_icu, pathways_sql.LAST_LABS_BEFORE_ICU_SQL),
+    (clinical.hospital_readmissions, pathways_sql.HOSPITAL_READMISSIONS_SQL),
     (clinical.ingest_clinical_tables, quality_sql.INGEST_CLINICAL_TABLES_SQL),
     (clinical.quarantine_bad_times, quality_sql.QUARANTINE_BAD_TIMES_SQL),
     (clinical.referential_integrity_report, quality_sql.REFERENTIAL_INTEGRITY_REPORT_SQL),
