@@ -171,14 +171,14 @@ def fewest(lengths: list[int], capacity: int) -> int:
 
 
 def evolve(lengths: list[int], elites: list[Packing], capacity: int, seed: int,
-           population: int = 10, patience: int = 100) -> Packing:
+           population: int = 10, patience: int = 100, enough: float = 1.0) -> Packing:
     """The best packing that an island finds from ``elites`` and fresh best-fit packings.
 
-    It ends when no fewer sequences are possible, or after ``patience``
-    generations that saved none.
+    It ends when no fewer sequences are possible, when they are filled to
+    ``enough`` on average, or after ``patience`` generations that saved none.
     """
     chance = random.Random(seed)
-    least = fewest(lengths, capacity)
+    least = max(fewest(lengths, capacity), int(sum(lengths) / (enough * capacity)))
     tribe = list(elites)
     while len(tribe) < population:
         blur = 0.1 * len(tribe)
@@ -211,7 +211,7 @@ def _packing(groups: np.ndarray, lengths: list[int]) -> Packing:
     return list(packing.values())
 
 
-def _epoch(islands: DataFrame, capacity: int, seed: int) -> DataFrame:
+def _epoch(islands: DataFrame, capacity: int, seed: int, enough: float) -> DataFrame:
     """``islands`` (block, island, pieces, lengths, elites) with the best packing of each in ``groups``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,7 +219,7 @@ def _epoch(islands: DataFrame, capacity: int, seed: int) -> DataFrame:
             for block, island, lengths, elites in zip(*[batch.column(c).to_pylist() for c in (
                     "block", "island", "lengths", "elites")]):
                 packing = evolve(lengths, [_packing(np.array(e), lengths) for e in elites], capacity,
-                                 seed * 1_000_003 + block * 101 + island)
+                                 seed * 1_000_003 + block * 101 + island, enough=enough)
                 best.append(_groups(packing, len(lengths)))
             yield pa.RecordBatch.from_arrays(
                 [*[batch.column(c) for c in ("block", "island", "pieces", "lengths")],
@@ -255,7 +255,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, length: str = "length", block_
                 near = F.filter(everyone, lambda e: (e["island"] == F.col("island"))
                                 | (e["island"] == (F.col("island") + 1) % islands))
                 state = state.withColumn("elites", F.transform(near, lambda e: e["groups"]))
-            state = _epoch(state, capacity, 10 * level + epoch)
+            # What a block leaves badly filled is packed again in the next round; the last block has none.
+            state = _epoch(state, capacity, 10 * level + epoch, well_filled if blocks > 1 else 1.0)
         sequences = F.size(F.array_distinct("groups"))
         best = (state.groupBy("block").agg(F.min_by(F.struct("pieces", "groups"), sequences).alias("best"))
                 .select("block", F.explode(F.arrays_zip("best.pieces", "best.groups")).alias("p")))
