@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType
@@ -31,61 +32,113 @@ from intensiva.llm.storage import durable
 from intensiva.llm.tasks import map_texts
 
 
+# Letters, but for U+0130, which gets a combining mark in lower case; and ASCII signs.
+LETTERS, SIGNS = r"^[^\P{L}\x{130}]+", r"[!-/:-@\[-`{-~]"
+
+
+def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` that begin at ``starts`` and have these ``lengths``, one after the other."""
+    return values[np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)]
+
+
 class WordEncoder:
     """Ids of texts by a tokenizer that never joins words across a space or line break."""
 
-    def __init__(self, definition: str, remembered: int = 700_000):
+    def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.remembered = remembered
-        self.words: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def _learn(self, words: list[str]) -> None:
-        """Remembers the ids of ``words``; those of letters only are encoded as one text and split at word ends."""
-        plain = [word for word in words if word.lower().isalpha()]
-        others = [word for word in words if not word.lower().isalpha()]
-        for at in range(0, len(plain), 5000):
-            part = plain[at:at + 5000]
-            made = self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0]
-            ids = np.array(made.ids, "<u4")
-            ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
-            if len(ends) == len(part):
-                raw = ids.tobytes()
-                self.words.update(zip(part, map(raw.__getitem__, map(slice, [0, *ends], ends))))
+    def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of distinct ``words``, and where those of each word start and how many they are."""
+        words = pc.utf8_normalize(words, "NFC")  # as the tokenizer does; it splits some letters into a letter and a mark
+        plain = pc.match_substring_regex(words, LETTERS + "[.,]?$")
+        marks = {mark: self.tokenizer.encode(mark, add_special_tokens=False).ids[0] for mark in ".,"}
+        # Plain words share the ids of their stems in lower case; a mark is a word of its own.
+        stems = pc.if_else(plain, pc.ascii_lower(pc.utf8_rtrim(words, characters=".,")), words).dictionary_encode()
+        stem, stems = stems.indices.to_numpy(), stems.dictionary
+        known, starts, lengths = self._stem_ids(stems)
+        ends = {number: pc.and_(plain, pc.ends_with(words, mark)).to_numpy(zero_copy_only=False)
+                for mark, number in marks.items()}
+        sizes = lengths[stem] + sum(ends.values())
+        stops = np.cumsum(sizes)
+        ids = np.zeros(sizes.sum(), "<u4")
+        taken = np.ones(len(ids), bool)
+        for number, marked in ends.items():
+            ids[stops[marked] - 1] = number
+            taken[stops[marked] - 1] = False
+        ids[taken] = _gather(known, starts[stem], lengths[stem])
+        return ids, stops - sizes, sizes
+
+    def _stem_ids(self, stems: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As ``_word_ids``, for words that the tokenizer has to encode."""
+        starts, lengths = np.zeros((2, len(stems)), np.int64)
+        regular, signed = (pc.match_substring_regex(stems, pattern).to_numpy(zero_copy_only=False)
+                           for pattern in (LETTERS + SIGNS + "*$", SIGNS + "$"))
+        found, total, others = [np.zeros(0, "<u4")], 0, [np.flatnonzero(~regular)]
+
+        def keep(part: np.ndarray, ids: np.ndarray, stops: np.ndarray) -> None:
+            nonlocal total
+            lengths[part] = np.diff(stops, prepend=0)
+            starts[part] = total + stops - lengths[part]
+            found.append(ids)
+            total += len(ids)
+
+        # Words of letters are encoded as one text and split at word ends; signs behind them are one more word.
+        together = np.flatnonzero(regular)
+        for at in range(0, len(together), 5000):
+            part = together[at:at + 5000]
+            text = " ".join(stems.take(part).to_pylist())
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            stops, last = np.flatnonzero(self.ends[ids]) + 1, np.cumsum(1 + signed[part])
+            if len(stops) == last[-1]:
+                keep(part, ids, stops[last - 1])
             else:
-                others += part
-        for at in range(0, len(others), 5000):
-            part = others[at:at + 5000]
-            for word, made in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.words[word] = np.array(made.ids, "<u4").tobytes()
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        words = self.words
-        if len(words) > self.remembered:
-            words.clear()
-        # The tokenizer lower-cases, and takes a mark after a letter as a word of its own. Some
-        # letters, such as \u0130, get a combining mark in lower case, which joins what follows.
-        parts = {}
-        for word in {word for text in split for word in text if word not in words}:
-            stem = word.lower() if word.isascii() else word
-            tail = stem[-1:] if stem[-1:] in (".", ",") and stem[-2:-1].lower().isalpha() else ""
-            parts[word] = (stem[:len(stem) - len(tail)], tail)
-        self._learn(list({part for both in parts.values() for part in both if part not in words}))
-        for word, (stem, tail) in parts.items():
-            words[word] = words[stem] + words[tail]
-        return [b"".join(map(words.__getitem__, text)) for text in split]
+                others.append(part)
+        alone = np.concatenate(others)
+        for at in range(0, len(alone), 5000):
+            part = alone[at:at + 5000]
+            made = [np.array(one.ids, "<u4") for one in self.tokenizer.encode_batch_fast(
+                stems.take(part).to_pylist(), add_special_tokens=False)]
+            keep(part, np.concatenate(made), np.cumsum([len(ids) for ids in made]))
+        return np.concatenate(found), starts, lengths
+
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; each distinct word is encoded once."""
+        split = pc.split_pattern(pa.array([(text or "").replace("\n", " ") for text in texts], pa.large_string()), " ")
+        occurrences = split.flatten().dictionary_encode()
+        known, starts, lengths = self._word_ids(occurrences.dictionary)
+        words, bounds = occurrences.indices.to_numpy(), split.offsets.to_numpy()
+        for low in range(0, len(texts), 200):
+            part = bounds[low:low + 201]
+            word = words[part[0]:part[-1]]
+            ends = np.concatenate([[0], np.cumsum(lengths[word])])
+            ids = _gather(known, starts[word], lengths[word]).tobytes()
+            cuts = (4 * ends[part - part[0]]).tolist()
+            yield from map(ids.__getitem__, map(slice, cuts, cuts[1:]))
+
+
+def _by_size(texts: list[str | None], characters: int) -> Iterator[list[str | None]]:
+    """``texts`` in order, in lists of at most ``characters`` or a single text."""
+    part, held = [], 0
+    for text in texts:
+        size = len(text or "") + 1
+        if part and held + size > characters:
+            yield part
+            part, held = [], 0
+        part.append(text)
+        held += size
+    if part:
+        yield part
 
 
 _SHARED: dict[str, WordEncoder] = {}
 
 
 def _worker_encoder(name: str, definition) -> WordEncoder:
-    """This Python worker's encoder; it outlives a task, and so do the words it has seen."""
+    """This Python worker's encoder, which outlives a task."""
     if name not in _SHARED:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         _SHARED.clear()
@@ -107,13 +160,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     def work(texts: list[str | None]) -> dict:
         out: dict = {"of": [], "piece": [], "start": [], "length": [], "ids_crc32": []}
         encoder = _worker_encoder(tokenizer_file, definition)
-        for low in range(0, len(texts), 500):
-            for of, ids in enumerate(encoder.encode(texts[low:low + 500]), low):
-                ids += end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at:at + 4 * capacity]
-                    for name, value in zip(out, (of, piece, at // 4, len(part) // 4, zlib.crc32(part))):
-                        out[name].append(value)
+        for of, ids in enumerate(ids for part in _by_size(texts, 30_000_000) for ids in encoder.encode(part)):
+            ids += end
+            for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                part = ids[at:at + 4 * capacity]
+                for name, value in zip(out, (of, piece, at // 4, len(part) // 4, zlib.crc32(part))):
+                    out[name].append(value)
         return out
 
     return map_texts(docs, id_col, text_col, {

@@ -139,6 +139,7 @@ def test_ids_equal_the_library_for_odd_letters_and_marks():
         encoder = packing.WordEncoder(definition.read())
     parts = [*"abcXYZ\u0130ıßéÉ.,.,' 123½ǅ\u0301\u0307\n\t-ΣςŁ中文\U0001F600", "AL\u0130", "Ali.", "the", ". ", "  "]
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 25))) for _ in range(20_000)]
+    texts += [f"{chr(i)}a{chr(i)}. b{chr(i)}$" for i in range(32, 0x3000)]
     for text, ids in zip(texts, encoder.encode(texts)):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
 
