@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import os
 import random
+import sys
+import unicodedata
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -32,8 +34,7 @@ from intensiva.llm.storage import durable
 from intensiva.llm.tasks import map_texts
 
 
-# Letters, but for U+0130, which gets a combining mark in lower case; and ASCII signs.
-LETTERS, SIGNS = r"^[^\P{L}\x{130}]+", r"[!-/:-@\[-`{-~]"
+SIGNS = r"[!-/:-@\[-`{-~]"  # in ASCII
 
 
 def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -44,17 +45,22 @@ def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.n
 class WordEncoder:
     """Ids of texts by a tokenizer that never joins words across a space or line break."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int = 1_000_000):
+        self.remembered = remembered
+        self.seen: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        # Normalising or lower-casing splits some letters, such as \u0130, into a letter and a mark.
+        split = [letter for letter in map(chr, range(sys.maxunicode + 1)) if letter.isalpha()
+                 and not unicodedata.normalize("NFC", letter).lower().isalpha()]
+        self.letters = rf"^[^\P{{L}}{''.join(split)}]+"
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
 
     def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of distinct ``words``, and where those of each word start and how many they are."""
-        words = pc.utf8_normalize(words, "NFC")  # as the tokenizer does; it splits some letters into a letter and a mark
-        plain = pc.match_substring_regex(words, LETTERS + "[.,]?$")
+        plain = pc.match_substring_regex(words, self.letters + "[.,]?$")
         marks = {mark: self.tokenizer.encode(mark, add_special_tokens=False).ids[0] for mark in ".,"}
         # Plain words share the ids of their stems in lower case; a mark is a word of its own.
         stems = pc.if_else(plain, pc.ascii_lower(pc.utf8_rtrim(words, characters=".,")), words).dictionary_encode()
@@ -73,10 +79,22 @@ class WordEncoder:
         return ids, stops - sizes, sizes
 
     def _stem_ids(self, stems: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """As ``_word_ids``, for words that the tokenizer has to encode."""
+        """As ``_word_ids``; encodes the stems that earlier texts did not hold, and remembers them."""
+        if len(self.seen) > self.remembered:
+            self.seen.clear()
+        found = stems.to_pylist()
+        new = [stem for stem in found if stem not in self.seen]
+        made, starts, lengths = self._encode_stems(pa.array(new, pa.large_string()))
+        cuts = map(slice, (4 * starts).tolist(), (4 * (starts + lengths)).tolist())
+        self.seen.update(zip(new, map(made.tobytes().__getitem__, cuts)))
+        ids = list(map(self.seen.__getitem__, found))
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        return np.frombuffer(b"".join(ids), "<u4"), np.cumsum(lengths) - lengths, lengths
+
+    def _encode_stems(self, stems: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         starts, lengths = np.zeros((2, len(stems)), np.int64)
         regular, signed = (pc.match_substring_regex(stems, pattern).to_numpy(zero_copy_only=False)
-                           for pattern in (LETTERS + SIGNS + "*$", SIGNS + "$"))
+                           for pattern in (self.letters + SIGNS + "*$", SIGNS + "$"))
         found, total, others = [np.zeros(0, "<u4")], 0, [np.flatnonzero(~regular)]
 
         def keep(part: np.ndarray, ids: np.ndarray, stops: np.ndarray) -> None:
@@ -106,7 +124,7 @@ class WordEncoder:
         return np.concatenate(found), starts, lengths
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers; each distinct word is encoded once."""
+        """The ids of each text as little-endian unsigned 32-bit integers; each distinct word is looked up once."""
         split = pc.split_pattern(pa.array([(text or "").replace("\n", " ") for text in texts], pa.large_string()), " ")
         occurrences = split.flatten().dictionary_encode()
         known, starts, lengths = self._word_ids(occurrences.dictionary)
@@ -138,7 +156,7 @@ _SHARED: dict[str, WordEncoder] = {}
 
 
 def _worker_encoder(name: str, definition) -> WordEncoder:
-    """This Python worker's encoder, which outlives a task."""
+    """This Python worker's encoder; it outlives a task, and so do the words it has seen."""
     if name not in _SHARED:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         _SHARED.clear()
