@@ -280,11 +280,12 @@ def score_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     none is stored yet), write the scores as a table and return them."""
     model_dir = _model_dir(spark, data_dir)
     try:
-        pipeline = load_model(spark, model_dir)
+        pipeline, table = load_model(spark, model_dir), None
     except FileNotFoundError:
-        save_model(spark, training(spark, data_dir).model, model_dir)
-        pipeline = load_model(spark, model_dir)
-    scored = M.score_with_pipeline(pipeline, feature_rows(spark, data_dir))
+        fitted = training(spark, data_dir)
+        save_model(spark, fitted.model, model_dir)
+        pipeline, table = load_model(spark, model_dir), fitted.table
+    scored = M.score_with_pipeline(pipeline, feature_rows(spark, data_dir) if table is None else table)
     out = work_path(spark, data_dir, "scores")
     write_version(scored, out)
     return read_latest(spark, out)
