@@ -1,10 +1,12 @@
 """Near-duplicate embeddings by product quantisation with an exact cosine at the end.
 
 Vectors of unit length lie in inverted lists around coarse centres; what a
-centre leaves over is stored as one code per subspace. A query looks into every
-list that may hold a vector within the threshold, adds up table entries for the
-distance to each coded vector, and compares the survivors exactly. The error of
-each code is known, so the tables never reject a true neighbour.
+centre leaves over is stored as one code per subspace. Lists are kept in blocks
+of bounded size. Each pair of blocks whose lists may hold neighbours meets once:
+one side's vectors are multiplied with the coded vectors of the other, and the
+survivors are compared exactly. The error of each code is known, so the codes
+never reject a true neighbour. Blocks meet where they are read, without a
+shuffle, so the disk space grows in proportion to the vectors.
 """
 
 from __future__ import annotations
@@ -15,13 +17,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType, LongType, StructField, StructType
 
 from intensiva.llm.graphs import connected_components, local_roots
 from intensiva.llm.storage import durable
 from intensiva.llm.tasks import side_by_side, whole_groups
 
-#: Most vectors and most queries that meet in one piece of work.
-BLOCK = 2000
+#: About how many vectors a block holds.
+BLOCK = 8000
+_COLUMNS = ["ids", "n", "vectors", "codes", "error"]  # of a block
+_HASHES = ["hash", "second_hash"]
 
 
 def _centres(points: np.ndarray, k: int, rounds: int, seed: int) -> np.ndarray:
@@ -62,6 +67,13 @@ class Quantiser:
             rest[:, part] -= book[codes[:, at]]
         return codes.astype(np.uint8), np.sqrt((rest ** 2).sum(1))
 
+    def decode(self, codes: np.ndarray, centre: int) -> np.ndarray:
+        """The vectors that ``codes`` stand for in the list of ``centre``."""
+        vectors = np.tile(self.centres[centre], (len(codes), 1))
+        for at, (part, book) in enumerate(zip(self.parts, self.books)):
+            vectors[:, part] += book[codes[:, at]]
+        return vectors
+
     def probes(self, units: np.ndarray, threshold: float) -> np.ndarray:
         """For each vector and list, whether the list may hold a vector that is near enough.
 
@@ -85,68 +97,94 @@ def _units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors ** 2).sum(1, keepdims=True))
 
 
-def _routed(nodes: DataFrame, quantiser, threshold: float) -> DataFrame:
+def _routed(nodes: DataFrame, quantiser) -> DataFrame:
+    """``nodes`` with the list that each vector belongs to."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, BLOCK):
-                part = batch.slice(at, BLOCK)
-                units = _units(_matrix(part.column("vector")))
-                own = quantiser.value.scores(units).argmax(1)
-                codes, error = quantiser.value.encode(units, own)
-                near = quantiser.value.probes(units, threshold)
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(own, pa.int32()), pa.array([c.tobytes() for c in codes], pa.binary()),
-                     pa.array(error, pa.float64()),
-                     pa.array([np.flatnonzero(n) for n in near], pa.list_(pa.int32()))],
-                    [*part.schema.names, "list", "codes", "error", "probes"])
+            own = [quantiser.value.scores(_units(_matrix(batch.slice(at, 2000).column("vector")))).argmax(1)
+                   for at in range(0, batch.num_rows, 2000)]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(np.concatenate(own or [np.zeros(0, np.int64)]), pa.int64())],
+                [*batch.schema.names, "list"])
 
-    columns = "id long, n long, vector array<double>, list int, codes binary, error double, probes array<int>"
-    return nodes.select("id", "n", "vector").mapInArrow(run, columns)
+    return nodes.mapInArrow(run, StructType([*nodes.schema, StructField("list", LongType())]))
 
 
-def _searched(quantiser, threshold: float):
-    """Work on whole lists or blocks of them: counts of linked vectors (a, null, n) and links (a, b, 0)."""
-    reach = np.sqrt(2 - 2 * threshold) + 1e-6
-
+def _packed(quantiser, threshold: float):
+    """One row per block: its key and list, the lists near its vectors, and all its columns as bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = quantiser.value
         for table in whole_groups(batches):
             keys = table.column("key").to_numpy()
             edges = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
             for low, high in zip(edges, np.append(edges[1:], len(keys))):
                 part = table.slice(low, high - low)
-                coded = part.column("codes").is_valid().to_numpy()
-                members, queries = part.filter(pa.array(coded)), part.filter(pa.array(~coded))
-                if not len(members) or not len(queries):
-                    continue
-                ids, node = np.unique(part.column("id").to_numpy(), return_inverse=True)
-                held, asked = node[coded], node[~coded]
-                weight, error = members.column("n").to_numpy(), members.column("error").to_numpy()
-                codes = np.frombuffer(b"".join(members.column("codes").to_pylist()), np.uint8).reshape(len(members), -1)
-                vectors, wanted = _units(_matrix(members.column("vector"))), _units(_matrix(queries.column("vector")))
-                rest = wanted - model.centres[part.column("list")[0].as_py()]
-                linked = np.zeros(len(ids), np.int64)
-                one, other = [], []
-                for at in range(0, len(wanted), 200):
-                    far = np.zeros((len(rest[at:at + 200]), len(members)))
-                    for place, (cut, book) in enumerate(zip(model.parts, model.books)):
-                        to_code = ((rest[at:at + 200, None, cut] - book[None]) ** 2).sum(2)
-                        far += to_code[:, codes[:, place]]
-                    query, member = np.nonzero(np.sqrt(far) - error <= reach)
-                    query += at
-                    cosine = np.concatenate([np.einsum("ij,ij->i", wanted[query[i:i + 50_000]], vectors[member[i:i + 50_000]])
-                                             for i in range(0, len(query), 50_000)] or [np.zeros(0)])
-                    true = (cosine >= threshold) & (asked[query] != held[member])
-                    query, member = query[true], member[true]
-                    np.add.at(linked, asked[query], weight[member])
-                    one.append(asked[query])
-                    other.append(held[member])
-                root = local_roots(len(ids), np.concatenate(one), np.concatenate(other))
-                counted, joined = np.flatnonzero(linked), np.flatnonzero(root != np.arange(len(ids)))
+                own, vectors = part.column("list").to_numpy(), _matrix(part.column("vector"))
+                codes, error, near = [], [], np.zeros(len(quantiser.value.centres), bool)
+                for at in range(0, len(own), 2000):
+                    units = _units(vectors[at:at + 2000])
+                    coded, off = quantiser.value.encode(units, own[at:at + 2000])
+                    codes.append(coded)
+                    error.append(off)
+                    near |= quantiser.value.probes(units, threshold).any(0)
+                columns = [part.column("id").to_numpy(), part.column("n").to_numpy(), vectors,
+                           np.concatenate(codes), np.concatenate(error)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.append(ids[counted], ids[joined]), pa.int64()),
-                     pa.array([None] * len(counted) + ids[root[joined]].tolist(), pa.int64()),
-                     pa.array(np.append(linked[counted], np.zeros(len(joined), np.int64)), pa.int64())], ["a", "b", "n"])
+                    [pa.array([keys[low]]), pa.array([own[0]]), pa.array([np.flatnonzero(near)], pa.list_(pa.int64())),
+                     *[pa.array([column.tobytes()], pa.binary()) for column in columns]],
+                    ["key", "list", "near", *_COLUMNS])
+
+    return run
+
+
+def _compared(quantiser, threshold: float, kind: type):
+    """Work on pairs of blocks: counts of linked vectors (a, null, n) and links (a, b, 0)."""
+    reach = np.sqrt(2 - 2 * threshold) + 1e-6
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = quantiser.value
+        size = model.centres.shape[1]
+        for pair in (batch.slice(at, 1) for batch in batches for at in range(batch.num_rows)):
+            def column(name: str, of: type) -> np.ndarray:
+                return np.frombuffer(pair.column(name)[0].as_buffer(), of)
+
+            same = pair.column("key")[0] == pair.column("other_key")[0]
+            ids, other_ids = column("ids", np.int64), column("other_ids", np.int64)
+            n, other_n = column("n", np.int64), column("other_n", np.int64)
+            units = _units(column("vectors", kind).reshape(len(ids), -1))
+            other = units if same else _units(column("other_vectors", kind).reshape(len(other_ids), -1))
+            centre = pair.column("other_list")[0].as_py()
+            coded = model.decode(column("other_codes", np.uint8).reshape(len(other_ids), -1), centre)
+            # A neighbour is at most so far from the coded vector; the products below are in single precision.
+            least = (1 + (coded ** 2).sum(1) - (reach + column("other_error", np.float64)) ** 2) / 2 - 1e-6 - size * 2.0 ** -23
+            coded, least = coded.astype(np.float32).T, least.astype(np.float32)
+            asking = np.concatenate([np.flatnonzero(model.probes(units[at:at + 2000], threshold)[:, centre]) + at
+                                     for at in range(0, len(units), 2000)])
+            linked, other_linked = np.zeros(len(ids)), np.zeros(len(other_ids))
+            # Places in this block, then those in the other one.
+            shift = 0 if same else len(ids)
+            root = np.arange(shift + len(other_ids))
+            for at in range(0, len(asking), 500):
+                asked = asking[at:at + 500]
+                query, member = np.divmod(np.flatnonzero(units[asked].astype(np.float32) @ coded >= least), len(other_ids))
+                query = asked[query]
+                step = max(1, 4_000_000 // size)
+                cosine = np.concatenate([np.einsum("ij,ij->i", units[query[i:i + step]], other[member[i:i + step]])
+                                         for i in range(0, len(query), step)] or [np.zeros(0)])
+                true = (cosine >= threshold) & (ids[query] != other_ids[member])
+                query, member = query[true], member[true]
+                if not len(query):
+                    continue
+                linked += np.bincount(query, other_n[member], len(ids))
+                if not same:
+                    other_linked += np.bincount(member, n[query], len(other_ids))
+                root = local_roots(len(root), np.append(query, np.arange(len(root))), np.append(member + shift, root))
+            if not same:
+                ids, linked = np.append(ids, other_ids), np.append(linked, other_linked)
+            counted, joined = np.flatnonzero(linked), np.flatnonzero(root != np.arange(len(ids)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.append(ids[counted], ids[joined])),
+                 pa.array([None] * len(counted) + ids[root[joined]].tolist(), pa.int64()),
+                 pa.array(np.append(linked[counted], np.zeros(len(joined))).astype(np.int64))], ["a", "b", "n"])
 
     return run
 
@@ -159,26 +197,24 @@ def _usable(vector: Column) -> Column:
 def _found(nodes: DataFrame, threshold: float, sample_size: int) -> DataFrame:
     """Links between ``nodes`` (id, n, vector), whose vectors are equally long, as ``_searched`` tells them."""
     drawn = nodes.orderBy(F.xxhash64("id"), "id").limit(sample_size).select("vector").toArrow()
-    # Every list that a vector probes gets a copy of it, so lists are as long as one piece of work allows.
     lists = int(np.clip(nodes.count() / BLOCK, 1, 4096))
     quantiser = nodes.sparkSession.sparkContext.broadcast(Quantiser(_units(_matrix(drawn.column("vector"))), lists))
 
-    routed = durable(_routed(nodes, quantiser, threshold))
-    members = routed.select("list", "id", "n", "vector", "codes", "error")
-    queries = routed.select(F.explode("probes").alias("list"), "id", "n", "vector",
-                            F.lit(None).cast("binary").alias("codes"), F.lit(None).cast("double").alias("error"))
-    # A list has a row here, so there are at most 4096 of them.
-    sizes = F.broadcast(members.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("parts")).join(
-        queries.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("asking")), "list"))
-
-    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        mine = F.pmod(F.xxhash64("id"), F.col(own))
-        met = side.join(sizes, "list").withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
-        pair = ("list", mine, "met") if own == "parts" else ("list", "met", mine)
-        return met.select(F.xxhash64(*pair).alias("key"), "list", "id", "n", "vector", "codes", "error")
-
-    meeting = side_by_side(dealt(members, "parts", "asking").union(dealt(queries, "asking", "parts")))
-    return durable(meeting.mapInArrow(_searched(quantiser, threshold), "a long, b long, n long"))
+    routed = _routed(nodes.select("id", "n", "vector"), quantiser)
+    # There are at most 4096 lists.
+    sizes = F.broadcast(routed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("parts")))
+    keyed = routed.join(sizes, "list").select(
+        (F.col("list") * (1 << 32) + F.pmod(F.xxhash64("id"), "parts")).alias("key"), "list", "id", "n", "vector")
+    columns = ", ".join(f"{name} binary" for name in _COLUMNS)
+    blocks = durable(side_by_side(keyed).mapInArrow(
+        _packed(quantiser, threshold), f"key long, list long, near array<long>, {columns}"))
+    # Each partition of blocks meets each other one in a task of its own.
+    blocks = blocks.coalesce(max(8, lists))
+    others = blocks.drop("near").select(*[F.col(c).alias(f"other_{c}") for c in blocks.columns if c != "near"])
+    meeting = blocks.join(others.hint("shuffle_replicate_nl"),
+                          (F.col("key") <= F.col("other_key")) & F.array_contains("near", F.col("other_list")))
+    kind = np.float32 if nodes.schema["vector"].dataType.elementType == FloatType() else np.float64
+    return durable(meeting.drop("near").mapInArrow(_compared(quantiser, threshold, kind), "a long, b long, n long"))
 
 
 def near_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.9,
@@ -193,19 +229,25 @@ def near_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "emb
     searched by itself. Its quantiser is fitted on at most ``sample_size``
     distinct vectors; all vectors are indexed and searched.
     """
-    vector = F.col(vector_col).cast("array<double>")
-    given = rows.select(F.col(id_col).cast("long").alias("id"), F.when(_usable(vector), vector).alias("vector"))
-    nodes = durable(given.where("vector is not null").groupBy("vector")
-                    .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")))
+    vector = F.col(vector_col)
+    if rows.schema[vector_col].dataType not in (ArrayType(FloatType()), ArrayType(FloatType(), False)):
+        vector = vector.cast("array<double>")
+    # Equal vectors are told by two 64-bit hashes, so that only one row of each carries its vector on.
+    given = rows.select(F.col(id_col).cast("long").alias("id"), F.when(_usable(vector), vector).alias("vector")).select(
+        "id", "vector", *[F.when(F.col("vector").isNotNull(), F.xxhash64(F.lit(salt), "vector")).alias(name)
+                          for salt, name in enumerate(_HASHES)])
+    nodes = durable(given.where("vector is not null").groupBy(*_HASHES)
+                    .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n"), F.first("vector").alias("vector")))
     lengths = nodes.groupBy(F.size("vector").alias("size")).count().where("count > 1").orderBy("size").collect()
     found = nodes.select(F.col("id").alias("a"), F.col("id").alias("b"), F.lit(0).cast("long").alias("n")).limit(0)
     for length in lengths:
         found = found.union(_found(nodes.where(F.size("vector") == length.size), threshold, sample_size))
     counts = found.where("b is null").groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("links"))
     components = connected_components(found.where("b is not null").select("a", "b")).withColumnRenamed("node", "first")
-    copies = nodes.select("vector", F.col("id").alias("first"), "n")
+    copies = (nodes.select(*_HASHES, F.col("id").alias("first"), "n")
+              .join(counts, "first", "left").join(components, "first", "left"))
     component = F.coalesce("component", "first", "id")
-    return (given.join(copies, "vector", "left").join(counts, "first", "left").join(components, "first", "left")
+    return (given.drop("vector").join(copies, _HASHES, "left")
             .select(F.col("id").alias(id_col), (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("n") - 1, F.lit(0)))
                     .cast("long").alias("n_links"), component.alias("component_id"),
                     F.col("id").eqNullSafe(component).alias("kept")))

@@ -277,6 +277,17 @@ def test_near_vectors_that_vary_in_few_directions(spark, monkeypatch):
     assert [got[i] for i in range(1600)] == ((unit @ unit.T >= 0.9).sum(1) - 1).tolist()
 
 
+def test_vectors_move_once_however_many_lists_are_near(spark, monkeypatch):
+    moved, together = [], embedding_dedup.side_by_side
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 40)
+    monkeypatch.setattr(embedding_dedup, "side_by_side", lambda rows: moved.append(rows.count()) or together(rows))
+    vectors = np.random.default_rng(8).normal(size=(400, 24))
+    near_vectors = embedding_dedup.near_vectors(
+        spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>"))
+    assert near_vectors.where("n_links = 0 and kept").count() == 400
+    assert moved == [400]
+
+
 def test_vectors_of_each_length_are_searched(spark):
     rows = [(1, [1.0, 0.01, 0.0]), (2, [1.0, 0.0, 0.0]), *[(n, np.eye(6)[n - 3].tolist()) for n in range(3, 9)],
             (20, [0.0, 5.0, 0.0]), (21, [2.0]), (22, [1.0, 0.0, 0.0, 0.0, 0.0, 0.0])]
