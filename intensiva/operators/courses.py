@@ -16,6 +16,8 @@ from intensiva.operators.features import LAB_ITEMS, VITAL_ITEMS
 
 # Days that a patient is followed after the last known contact.
 FOLLOW_UP_DAYS = 365
+# About how many events of a timeline one task sorts.
+RANGE_EVENTS = 250_000
 
 
 def _number(value: str) -> Column:
@@ -102,7 +104,8 @@ def patient_event_timeline(patients: DataFrame, admissions: DataFrame, icustays:
 
     The rows are cut into ranges of patient and time, so a patient with very
     many events fills several partitions; equal rows always share a partition
-    and are dropped there without another shuffle.
+    and are dropped there without another shuffle. There are as many ranges as
+    the tables' rows need, so a task sorts no more of them in a larger hospital.
     """
     nothing = F.lit(None)
 
@@ -125,5 +128,8 @@ def patient_event_timeline(patients: DataFrame, admissions: DataFrame, icustays:
         events(labevents, "lab", "charttime", "itemid", _number("valuenum"), F.col("value")),
         events(chartevents, "reading", "charttime", "itemid", _number("valuenum"), F.col("value")),
     ]
-    return (reduce(DataFrame.unionByName, parts).repartitionByRange(SID, "event_time").distinct()
+    tables = [patients, *[admissions] * 3, *[icustays] * 2, prescriptions, procedureevents, labevents, chartevents]
+    most = reduce(DataFrame.union, [table.select(F.lit(1)) for table in tables]).count()
+    ranges = -(-most // RANGE_EVENTS) or 1
+    return (reduce(DataFrame.unionByName, parts).repartitionByRange(ranges, SID, "event_time").distinct()
             .sortWithinPartitions(SID, "event_time", "event_type", "code"))

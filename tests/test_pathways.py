@@ -12,7 +12,7 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from intensiva.operators import model as M
-from intensiva.operators import pathways, pathways_sql
+from intensiva.operators import courses, pathways, pathways_sql
 from intensiva.plans import clinical
 from intensiva.plans import model as plans
 from tests.builders import typed_table
@@ -48,6 +48,17 @@ def test_newest_lab_before_each_entry(spark):
     assert got == {(100, 7): (3.0, 24.0), (100, 8): (6.0, 120.0), (101, 7): (4.0, 96.0), (101, 8): (6.0, 216.0)}
 
 
+def test_a_longer_timeline_is_cut_into_more_ranges(spark, monkeypatch):
+    monkeypatch.setattr(courses, "RANGE_EVENTS", 100)
+    readings = [{"subject_id": n % 7, "itemid": n, "charttime": dt.datetime.fromisoformat(day(n // 7))} for n in range(3000)]
+    tables = {name: typed_table(spark, name, []) for name in (
+        "patients", "admissions", "icustays", "prescriptions", "procedureevents", "labevents")}
+    events = courses.patient_event_timeline(**tables, chartevents=typed_table(spark, "chartevents", readings * 2))
+    sizes = [r["count"] for r in events.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000
+    assert max(sizes) <= 300
+
+
 def test_next_admission_after_a_discharge(spark):
     rows = [admission(1, 10, 0, 5), admission(1, 10, 0, 5, order=99), admission(1, 12, 35, 40), admission(1, 11, 35, 36),
             admission(1, 13, 4, 90, died=1), admission(2, 20, 9, 8), admission(3, 30, 9, 8), admission(3, 31, 50, 60)]
