@@ -1,11 +1,10 @@
 """Byte-level BPE encoding and decoding with a rank queue over a linked list.
 
 A pre-token starts as a linked list of bytes. Each adjacent pair that the
-vocabulary can merge lies in the bucket of its merge rank; a two-level bitmap
-tells which buckets hold something, so finding the next rank takes two
-find-first-set steps. Merging changes two neighbours, whose old entries stay
-behind and are skipped when they come up. The work grows in proportion to the
-length of the pre-token, also for one of a million bytes.
+vocabulary can merge lies in a heap, ordered by merge rank and place. Merging
+changes two neighbours, whose old entries stay behind and are skipped when they
+come up. The work grows hardly faster than the length of the pre-token, also
+for one of a million bytes.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ import base64
 import hashlib
 import re
 from array import array
-from heapq import heappop, heappush
+from heapq import heapify, heappop, heappush
 
 import regex
 from pyspark.sql import DataFrame
@@ -33,55 +32,34 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def merge_by_rank(piece: bytes, ranks: dict[bytes, int], longest: int) -> list[int]:
+def merge_by_rank(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Ids of one pre-token: always the leftmost pair of the lowest rank merges next."""
-    n = len(piece)
+    n, rank_of = len(piece), ranks.get
     after = list(range(1, n + 2))
     before = list(range(-1, n + 1))
-    rank_at = [ranks.get(piece[i:i + 2], -1) for i in range(n)]
-    rank_at[-1:] = [-1]
-    buckets: dict[int, list[int]] = {}
-    leaves: dict[int, int] = {}
-    summary = 0
-    for start, rank in enumerate(rank_at):
-        if rank >= 0:
-            if rank in buckets:
-                buckets[rank].append(start)
-            else:
-                buckets[rank] = [start]
-                leaves[rank >> 8] = leaves.get(rank >> 8, 0) | 1 << (rank & 255)
-                summary |= 1 << (rank >> 8)
-    while summary:
-        high = (summary & -summary).bit_length() - 1
-        leaf = leaves[high]
-        rank = high << 8 | (leaf & -leaf).bit_length() - 1
-        bucket = buckets[rank]
-        start = heappop(bucket)
-        if not bucket:
-            del buckets[rank]
-            leaves[high] = leaf = leaf & leaf - 1
-            if not leaf:
-                summary &= summary - 1
-        if rank_at[start] != rank:
+    # Of each pair that can merge: its rank, then the place where it starts.
+    pairs = [-1 if (rank := rank_of(piece[i:i + 2])) is None else rank << 40 | i for i in range(n - 1)] + [-1]
+    queue = [pair for pair in pairs if pair >= 0]
+    heapify(queue)
+    while queue:
+        pair = heappop(queue)
+        start = pair & 0xFFFFFFFFFF
+        if pairs[start] != pair:
             continue
         middle = after[start]
         end = after[middle]
-        rank_at[start] = rank_at[middle] = -1
+        pairs[start] = pairs[middle] = -1
         after[start], before[end] = end, start
-        for left, right in ((start, after[end]), (before[start], end)):
-            if left < 0 or right > n or right - left > longest:
-                if left >= 0:
-                    rank_at[left] = -1
-                continue
-            rank_at[left] = rank = ranks.get(piece[left:right], -1)
-            if rank < 0:
-                continue
-            if rank in buckets:
-                heappush(buckets[rank], left)
+        if end < n and (rank := rank_of(piece[start:after[end]])) is not None:
+            pairs[start] = pair = rank << 40 | start
+            heappush(queue, pair)
+        if start:
+            left = before[start]
+            if (rank := rank_of(piece[left:end])) is None:
+                pairs[left] = -1
             else:
-                buckets[rank] = [left]
-                leaves[rank >> 8] = leaves.get(rank >> 8, 0) | 1 << (rank & 255)
-                summary |= 1 << (rank >> 8)
+                pairs[left] = pair = rank << 40 | left
+                heappush(queue, pair)
     ids, at = [], 0
     while at < n:
         ids.append(ranks[piece[at:after[at]]])
@@ -94,7 +72,6 @@ class ByteBPE:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remembered: int = 400_000):
         self.ranks, self.remembered = ranks, remembered
-        self.longest = max(map(len, ranks), default=1)
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.pieces = regex.compile(pattern).findall
         self.words: dict[str, bytes] = {}
@@ -105,7 +82,7 @@ class ByteBPE:
         if ids is None:
             raw = piece.encode("utf-8", "replace")
             whole = self.ranks.get(raw)
-            ids = array("I", merge_by_rank(raw, self.ranks, self.longest) if whole is None else [whole]).tobytes()
+            ids = array("I", merge_by_rank(raw, self.ranks) if whole is None else [whole]).tobytes()
             if len(piece) < 40:
                 if len(self.merged) >= self.remembered:
                     self.merged.clear()
