@@ -45,7 +45,7 @@ def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.n
 class WordEncoder:
     """Ids of texts by a tokenizer that never joins words across a space or line break."""
 
-    def __init__(self, definition: str, remembered: int = 1_000_000):
+    def __init__(self, definition: str, remembered: int = 300_000):
         self.remembered = remembered
         self.seen: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(definition)
@@ -178,7 +178,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     def work(texts: list[str | None]) -> dict:
         out: dict = {"of": [], "piece": [], "start": [], "length": [], "ids_crc32": []}
         encoder = _worker_encoder(tokenizer_file, definition)
-        for of, ids in enumerate(ids for part in _by_size(texts, 30_000_000) for ids in encoder.encode(part)):
+        for of, ids in enumerate(ids for part in _by_size(texts, 4_000_000) for ids in encoder.encode(part)):
             ids += end
             for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                 part = ids[at:at + 4 * capacity]

@@ -144,6 +144,14 @@ def test_ids_equal_the_library_for_odd_letters_and_marks():
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_word_encoder_remembers_a_bounded_number_of_words():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as definition:
+        encoder = packing.WordEncoder(definition.read())
+    for start in range(0, 600_000, 50_000):
+        assert all(encoder.encode([" ".join(f"w{n}" for n in range(start, start + 50_000))]))
+        assert len(encoder.seen) <= 400_000
+
+
 def test_evolution_beats_best_fit():
     chance = random.Random(1)
     lengths = [chance.randint(500, 900) for _ in range(2000)]
