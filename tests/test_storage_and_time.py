@@ -98,6 +98,18 @@ def test_csv_tables_without_a_feed_position_keep_their_order(spark, tiny_dir, tm
     assert [r.stay_id for r in got] == [r.stay_id for r in stays.select("stay_id").collect()]
 
 
+def test_csv_rows_get_their_feed_position_where_they_are_read(spark, tiny_dir, tmp_path):
+    read_raw(spark, tiny_dir, "icustays").drop("row_ord").write.option("header", True).csv(str(tmp_path / "icustays.csv"))
+    most = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table of many gigabytes
+    try:
+        plan = read_raw(spark, str(tmp_path), "icustays", "csv")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
+
+
 def test_a_csv_folder_holds_the_newest_table_only(spark, tmp_path):
     table = str(tmp_path / "out" / "table")
     schema = "id long, value double, note string"
