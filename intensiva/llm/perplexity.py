@@ -3,7 +3,8 @@
 Spark counts the byte n-grams of all texts per language and derives a modified
 Kneser-Ney model from them. An n-gram of ``ORDER`` bytes fits into 64 bits, so
 it is its own collision-free hash; the model is one sorted array of such hashes
-per order and language. Texts that surprise the model of their language far
+per order and language. Of a model that is too large for a task, tasks get the
+frequent n-grams; the others are joined to the texts. Texts that surprise the model of their language far
 more, or far less, than its other texts do are rejected: noise and foreign
 text lie above the band, monotonous text lies below it.
 """
@@ -16,14 +17,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 from pyspark.sql.window import Window
 
 from intensiva.llm.storage import durable
 
 ORDER = 5
-#: N-grams of a smaller share of all n-grams back off to shorter ones, so the model has at most
-#: ORDER / LEAST_SHARE entries, however large the corpus is.
-LEAST_SHARE = 1e-6
+#: N-grams of at least this share of all n-grams are sent to every task. So there are at most
+#: 1 / LEAST_SHARE of each size, however large the corpus is.
+LEAST_SHARE = 1e-7
 #: Bytes that are worked on at once.
 BLOCK = 1 << 20
 WINDOW_WORDS = 8  # a power of two
@@ -35,6 +37,16 @@ _START = b"\n" * (ORDER - 1)
 Arrays = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
+class Models(dict[str, list[Arrays] | tuple[np.ndarray, np.ndarray]]):
+    """The model of each language, or only its frequent n-grams and their bits if ``shares`` holds the whole models.
+
+    Then ``known`` has the bits of every n-gram that was learned.
+    """
+
+    shares: DataFrame | None = None
+    known: DataFrame | None = None
+
+
 def _blocks(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Some ``texts`` at a time: their n-grams, the numbers of the texts, and where each begins and ends.
 
@@ -82,12 +94,13 @@ def gram_counts(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def discounted_shares(counts: DataFrame) -> DataFrame:
-    """The share of each n-gram in what follows its first bytes, less its discount: lang, size, gram, share.
+def discounted_shares(counts: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
+    """The share of each n-gram in what follows its first bytes, less its discount: lang, size, gram, share, rest, frequent.
 
     ``size`` is the n-gram's number of bytes. An n-gram shorter than ``ORDER``
-    counts as often as there are different bytes before it. N-grams under
-    ``LEAST_SHARE`` are left out at the end, after all have been counted.
+    counts as often as there are different bytes before it. ``rest`` is what the
+    discounts leave to n-grams not seen after these first bytes. Frequent are those
+    that make up ``least_share`` or more of all n-grams of their size.
     """
     level = counts.withColumn("size", F.lit(ORDER))
     levels = [level]
@@ -113,9 +126,39 @@ def discounted_shares(counts: DataFrame) -> DataFrame:
     less = F.when(F.col("n") == 1, F.col("less1")).when(F.col("n") == 2, F.col("less2")).otherwise(F.col("less3"))
     # At most 256 bytes can follow, so no window is large.
     context = Window.partitionBy("lang", "size", F.shiftright("gram", 8))
-    return (grams.withColumn("follow", F.sum("n").over(context)).join(discounts, ["lang", "size"])
-            .where(F.col("n") >= LEAST_SHARE * F.col("all_n"))
-            .select("lang", "size", "gram", ((F.col("n") - less) / F.col("follow")).alias("share")))
+    return (grams.withColumn("follow", F.sum("n").over(context)).join(F.broadcast(discounts), ["lang", "size"])
+            .withColumn("share", (F.col("n") - less) / F.col("follow"))
+            .select("lang", "size", "gram", "share",
+                    F.greatest(1 - F.sum("share").over(context), F.lit(1e-6)).alias("rest"),
+                    (F.col("n") >= least_share * F.col("all_n")).alias("frequent")))
+
+
+def _end(size: int) -> Column:
+    return F.col("gram").bitwiseAND((1 << 8 * size) - 1)
+
+
+def known_surprise(shares: DataFrame) -> DataFrame:
+    """What ``surprise`` gives for all n-grams of ``ORDER`` bytes in ``shares``: lang, gram, frequent, bits."""
+    chances = shares.where("size = 1").withColumn("chance", F.col("share") + F.col("rest") / 256)
+    for size in range(2, ORDER + 1):
+        shorter = chances.select("lang", F.col("gram").alias("end"), F.col("chance").alias("shorter"))
+        chances = (shares.where(F.col("size") == size).withColumn("end", _end(size - 1)).join(shorter, ["lang", "end"])
+                   .withColumn("chance", F.col("share") + F.col("rest") * F.col("shorter")))
+    return chances.select("lang", "gram", "frequent", (-F.log2("chance")).alias("bits"))
+
+
+def joined_surprise(shares: DataFrame, asked: DataFrame) -> DataFrame:
+    """What ``surprise`` gives for any n-grams ``asked`` (lang, gram), by joins with ``shares``: lang, gram, bits."""
+    found = asked.select("lang", "gram", F.lit(1 / 256).alias("chance"))
+    for size in range(1, ORDER + 1):
+        level = shares.where(F.col("size") == size)
+        known = level.select("lang", F.col("gram").alias("end"), "share")
+        contexts = level.select("lang", F.shiftright("gram", 8).alias("before"), "rest").dropDuplicates(["lang", "before"])
+        found = (found.withColumn("end", _end(size)).withColumn("before", F.shiftright("end", 8))
+                 .join(known, ["lang", "end"], "left").join(contexts, ["lang", "before"], "left")
+                 .select("lang", "gram", (F.coalesce("share", F.lit(0.0)) + F.coalesce("rest", F.lit(1.0))
+                                          * F.col("chance")).alias("chance")))
+    return found.select("lang", "gram", (-F.log2("chance")).alias("bits"))
 
 
 def surprise(model: list[Arrays], grams: np.ndarray, size: int = ORDER) -> np.ndarray:
@@ -154,14 +197,27 @@ def _arrays(sizes: np.ndarray, grams: np.ndarray, shares: np.ndarray) -> list[Ar
     return model
 
 
-def learn_models(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, list[Arrays]]:
+def learn_models(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
+                 least_share: float = LEAST_SHARE) -> Models:
     """An n-gram model for each language, learned from all texts; null languages are ``und``."""
-    rows = discounted_shares(durable(gram_counts(_texts(docs, text_col, lang_col)))).toArrow()
+    shares = durable(discounted_shares(durable(gram_counts(_texts(docs, text_col, lang_col))), least_share))
+    models = Models()
+    if shares.where("not frequent").isEmpty():
+        rows, names = shares.toArrow(), ("size", "gram", "share")
+    else:
+        models.shares = shares
+        models.known = durable(known_surprise(shares))
+        frequent = models.known.where("frequent").select("lang", "gram", "bits")
+        # No n-gram is -1; this row stands for languages without frequent ones.
+        none = shares.where("size = 1").select("lang", F.lit(-1).cast("long"), F.lit(float("nan"))).distinct()
+        rows, names = frequent.union(none).toArrow().sort_by("gram"), ("gram", "bits")
     langs = rows["lang"].combine_chunks().dictionary_encode()
     of = langs.indices.to_numpy()
-    columns = [rows[name].to_numpy() for name in ("size", "gram", "share")]
-    return {lang: _arrays(*[column[of == number] for column in columns])
-            for number, lang in enumerate(langs.dictionary.to_pylist())}
+    columns = [rows[name].to_numpy() for name in names]
+    for number, lang in enumerate(langs.dictionary.to_pylist()):
+        mine = [column[of == number] for column in columns]
+        models[lang] = _arrays(*mine) if models.shares is None else tuple(mine)
+    return models
 
 
 def _texts(docs: DataFrame, text_col: str, lang_col: str, *others: Column) -> DataFrame:
@@ -206,6 +262,15 @@ def text_statistics(raw: bytes) -> tuple[bytes, tuple[int, ...]]:
                   repeated_words(words), spoken)
 
 
+def _bits(model: list[Arrays] | tuple[np.ndarray, np.ndarray], grams: np.ndarray) -> np.ndarray:
+    """The surprise of each n-gram; NaN if only the whole model tells it."""
+    if isinstance(model, list):
+        return surprise(model, grams)
+    known, bits = model
+    at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+    return np.where(known[at] == grams, bits[at], np.nan)
+
+
 def measure(docs: DataFrame, models: dict[str, list[Arrays]], id_col: str = "doc_id",
             text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Statistics of every text, and ``bits``, the logarithm of its perplexity per word.
@@ -213,7 +278,7 @@ def measure(docs: DataFrame, models: dict[str, list[Arrays]], id_col: str = "doc
     Signs that stand alone are no words of their own here: their surprise
     counts towards the words around them.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    shared = docs.sparkSession.sparkContext.broadcast(dict(models))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "spoken"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,24 +287,50 @@ def measure(docs: DataFrame, models: dict[str, list[Arrays]], id_col: str = "doc
             lines, counts = zip(*map(text_statistics, batch.column(1).to_pylist())) if langs else ((), ())
             counts = np.array(counts, np.int64).reshape(-1, len(names))
             bits = np.full(len(langs), np.nan)
+            rare, rare_of = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for lang in dict.fromkeys(langs):
                 if not (model := shared.value.get(lang)):
                     continue
-                here = [i for i, other in enumerate(langs) if other == lang]
+                here = np.array([i for i, other in enumerate(langs) if other == lang])
                 total = np.zeros(len(here))
                 for grams, of, edges in _blocks([lines[i] for i in here]):
                     coded = pa.array(grams).dictionary_encode()
-                    cost = surprise(model, coded.dictionary.to_numpy())[coded.indices.to_numpy()]
+                    cost = _bits(model, coded.dictionary.to_numpy())[coded.indices.to_numpy()]
+                    unknown = np.flatnonzero(np.isnan(cost))
+                    cost[unknown] = 0
+                    unknown = unknown[grams[unknown] & 255 != 10]
+                    rare.append(grams[unknown])
+                    rare_of.append(here[of[np.searchsorted(edges, unknown, "right") // 2]])
                     total += np.bincount(of, np.add.reduceat(np.append(cost, 0), edges)[::2], len(here))
                 bits[here] = total / np.maximum(counts[here, -1], 1)
+            owners = np.concatenate(rare_of)
+            ends = np.cumsum(np.bincount(owners, minlength=len(langs)))
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()),
+                                             pa.array(np.concatenate(rare)[np.argsort(owners, kind="stable")]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(2), batch.column(0), *[pa.array(column) for column in counts.T],
-                 pa.array(bits, mask=np.isnan(bits))], [id_col, "lang", *names, "bits"])
+                 pa.array(bits, mask=np.isnan(bits)), lists], [id_col, "lang", *names, "bits", "rare"])
 
     schema = docs.select(id_col).schema.add("lang", "string")
     for name in names:
         schema = schema.add(name, "long")
-    return _texts(docs, text_col, lang_col, F.col(id_col)).mapInArrow(run, schema.add("bits", "double"))
+    schema = schema.add("bits", "double").add("rare", ArrayType(LongType()))
+    rows = _texts(docs, text_col, lang_col, F.col(id_col)).mapInArrow(run, schema)
+    if getattr(models, "shares", None) is None:
+        return rows.drop("rare")
+    rows = durable(rows.withColumn("row", F.monotonically_increasing_id()))
+    asked = rows.select("row", "lang", F.explode("rare").alias("gram"))
+    known = models.known.where("not frequent").select("lang", "gram", "bits")
+    more = durable(asked.join(known, ["lang", "gram"], "left").groupBy("row").agg(
+        F.sum("bits").alias("more"), F.count_if(F.col("bits").isNull()).alias("unseen")))
+    if not more.where("unseen > 0").isEmpty():
+        unseen = asked.join(known, ["lang", "gram"], "left_anti")
+        costs = joined_surprise(models.shares, unseen.select("lang", "gram").distinct())
+        more = (more.select("row", "more").union(unseen.join(costs, ["lang", "gram"]).select("row", "bits"))
+                .groupBy("row").agg(F.sum("more").alias("more")))
+    return (rows.join(more, "row", "left")
+            .withColumn("bits", F.col("bits") + F.coalesce("more", F.lit(0.0)) / F.greatest("spoken", F.lit(1)))
+            .drop("row", "rare", "more", "unseen"))
 
 
 def _median(rows: DataFrame, value: Column, name: str) -> DataFrame:

@@ -96,6 +96,26 @@ def test_model_equals_plain_kneser_ney_and_sums_to_one(spark):
     assert (2.0 ** -perplexity.surprise(model, following)).sum() == pytest.approx(1)
 
 
+def test_rare_ngrams_count_in_full_when_tasks_get_only_the_frequent_ones(spark):
+    chance = random.Random(4)
+    known = [(i, prose(chance, 50), "aa" if i % 3 else None, None) for i in range(60)] + [(60, "zyx wvu", "bb", None)]
+    # Other texts, also with n-grams and a language that were never seen.
+    other = [(100 + i, prose(chance, 40, "ba ko xq é"), "aa", None) for i in range(20)]
+    other += [(7, "new bako zyx", "bb", None), (7, "", "aa", None), (None, "bako", "cc", None)]
+    docs = spark.createDataFrame(known, DOCS)
+    scored = docs.union(spark.createDataFrame(other, DOCS)).repartition(3)
+
+    def bits(least_share: float) -> list:
+        rows = perplexity.measure(scored, perplexity.learn_models(docs, least_share=least_share)).collect()
+        return sorted((str(r.doc_id), r.lang, r.n_words, -1 if r.bits is None else r.bits) for r in rows)
+
+    whole = bits(0)
+    for least_share in (0.002, 2):
+        got = bits(least_share)
+        assert [row[:3] for row in got] == [row[:3] for row in whole]
+        assert [row[3] for row in got] == pytest.approx([row[3] for row in whole], rel=1e-9)
+
+
 def test_long_texts_are_counted_once_across_blocks():
     text = prose(random.Random(2), 300_000).encode()
     assert len(text) > 2 * perplexity.BLOCK
